@@ -1,11 +1,20 @@
-"""Vectors stored as ``array<double>`` and the distances k-means needs."""
+"""Vectors stored as ``array<double>`` and the distances k-means needs.
+
+The helpers take column names and return one SQL expression each, so building a plan costs
+one call into the JVM per expression however many lambdas it holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortkit.functions.text import COMMA, DECIMAL_TEXT, col_of, split_fields
+from cohortkit.functions.text import COMMA, DECIMAL_TEXT, split_fields
+
+
+def _q(name: str) -> str:
+    """A column name quoted for SQL, with dotted struct paths kept as paths."""
+    return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def comma_fields(line: Column | str) -> Column:
@@ -13,57 +22,53 @@ def comma_fields(line: Column | str) -> Column:
     return split_fields(line, COMMA)
 
 
-def is_decimal_vector(fields: Column | str) -> Column:
+def is_decimal_vector(fields: Column) -> Column:
     """True when every field is ASCII decimal text with a finite value."""
     return F.forall(
-        col_of(fields),
-        lambda f: f.rlike(DECIMAL_TEXT)
-        & (F.abs(f.try_cast("double")) < F.lit(float("inf"))),
+        fields,
+        lambda f: f.rlike(DECIMAL_TEXT) & (F.abs(f.try_cast("double")) < F.lit(float("inf"))),
     )
 
 
-def to_vector(fields: Column | str) -> Column:
+def to_vector(fields: Column) -> Column:
     """Fields as ``array<double>`` (call only on fields that pass ``is_decimal_vector``)."""
-    return F.transform(col_of(fields), lambda f: f.try_cast("double"))
+    return F.transform(fields, lambda f: f.try_cast("double"))
 
 
-def sq_dist(a: Column | str, b: Column | str) -> Column:
-    """Squared Euclidean distance: the sum over dimensions of ``(a_i - b_i)^2``, in order."""
-    return F.aggregate(
-        F.zip_with(col_of(a), col_of(b), lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
+def sq_dist_sql(a: str, b: str) -> str:
+    """SQL for the squared Euclidean distance: the sum of ``(a_i - b_i)^2`` in index order."""
+    return f"aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (acc, v) -> acc + v)"
+
 
+def sq_dist(a: str, b: str) -> Column:
+    return F.expr(sq_dist_sql(_q(a), _q(b)))
 
-def nearest(features: Column | str, centers: Column | str) -> Column:
-    """The nearest of ``centers`` (array of struct<cluster_id, center>) to ``features``.
 
-    Returns struct<sq_dist, cluster_id>; the least squared distance wins, and a tie goes to the
+def nearest(features: str, centers: str) -> Column:
+    """The nearest of ``centers`` (array of struct<cluster_id, center, ...>) to ``features``.
+
+    Returns struct<sq_dist, cluster_id>; the least squared distance wins and a tie goes to the
     lowest cluster_id, because structs compare field by field.
     """
-    feats = col_of(features)
-    return F.array_min(
-        F.transform(
-            col_of(centers),
-            lambda c: F.struct(
-                sq_dist(feats, c["center"]).alias("sq_dist"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
-        )
+    d = sq_dist_sql(_q(features), "c.center")
+    return F.expr(
+        f"array_min(transform({_q(centers)}, c -> named_struct('sq_dist', {d}, 'cluster_id', c.cluster_id)))"
     )
 
 
-def moved(new: Column | str, old: Column | str, tol: float = 0.0) -> Column:
-    """True when some coordinate moved by more than ``tol`` (exact inequality when 0)."""
+def distances(features: str, centers: str) -> Column:
+    """Every center's ``struct<cluster_id, sq_dist>`` for ``features``, in array order."""
+    d = sq_dist_sql(_q(features), "c.center")
+    return F.expr(f"transform({_q(centers)}, c -> named_struct('cluster_id', c.cluster_id, 'sq_dist', {d}))")
+
+
+def moved_sql(new: str, old: str, tol: float = 0.0) -> str:
+    """SQL: true when some coordinate moved by more than ``tol`` (exact inequality when 0)."""
     if tol == 0.0:
-        return F.exists(F.zip_with(col_of(new), col_of(old), lambda x, y: x != y), lambda d: d)
-    return F.exists(
-        F.zip_with(col_of(new), col_of(old), lambda x, y: F.abs(x - y) > F.lit(tol)),
-        lambda d: d,
-    )
+        return f"exists(zip_with({new}, {old}, (x, y) -> x != y), m -> m)"
+    return f"exists(zip_with({new}, {old}, (x, y) -> abs(x - y) > {float(tol)!r}D), m -> m)"
 
 
-def vector_text(v: Column | str, sep: str = COMMA) -> Column:
+def vector_text(v: str, sep: str = COMMA) -> Column:
     """A vector as delimited text, each coordinate printed as Spark prints a double."""
-    return F.array_join(F.transform(col_of(v), lambda x: x.cast("string")), sep)
+    return F.expr(f"array_join(transform({_q(v)}, x -> cast(x as string)), '{sep}')")

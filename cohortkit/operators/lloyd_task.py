@@ -1,0 +1,63 @@
+"""Lloyd's rounds for one small run inside one task, with numpy.
+
+Only numpy and pandas are used here, and the module travels with the task by value, so
+executors need no copy of this library installed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def lloyd_in_task(
+    points: pd.DataFrame, seeds: pd.DataFrame, tol: float, max_iter: int, block: int
+) -> pd.DataFrame:
+    """All rounds of one small run, computed in one task; one row per (round, cluster).
+
+    Same rules as the distributed rounds: squared distances summed in coordinate order,
+    ties to the lowest cluster_id, per-cluster sums in line order divided by the count,
+    empty clusters keep their center.
+    """
+    seeds = seeds.sort_values("cluster_id")
+    run, dataset = seeds["run"].iloc[0], seeds["dataset"].iloc[0]
+    ids = seeds["cluster_id"].to_numpy()
+    centers = np.array([np.asarray(c, dtype="float64") for c in seeds["center"]])
+    pts = points.sort_values("line_no")
+    data = (
+        np.array([np.asarray(f, dtype="float64") for f in pts["features"]])
+        if len(pts)
+        else np.zeros((0, centers.shape[1]))
+    )
+    k, dim = centers.shape
+    out = [(0, ids[j], centers[j].tolist(), None, None, max_iter <= 0, False) for j in range(k)]
+    for round_no in range(1, max_iter + 1):
+        labels = np.empty(len(data), dtype="int64")
+        for lo in range(0, len(data), block):
+            part = data[lo : lo + block]
+            dist = ((part[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+            labels[lo : lo + block] = dist.argmin(axis=1)
+        n = np.bincount(labels, minlength=k)
+        sums = np.stack([np.bincount(labels, weights=data[:, i], minlength=k) for i in range(dim)], axis=1)
+        new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers)
+        delta = np.abs(new - centers) > tol if tol else new != centers
+        changed = (n > 0) & delta.any(axis=1)
+        converged = not changed.any()
+        done = converged or round_no >= max_iter
+        out.extend(
+            (round_no, ids[j], new[j].tolist(), int(n[j]), bool(changed[j]), done, converged)
+            for j in range(k)
+        )
+        centers = new
+        if done:
+            break
+    frame = pd.DataFrame(
+        out, columns=["round", "cluster_id", "center", "n", "changed", "done", "converged"]
+    )
+    frame.insert(0, "dataset", dataset)
+    frame.insert(0, "run", run)
+    return frame
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["lloyd_in_task"]))

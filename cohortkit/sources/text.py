@@ -74,3 +74,25 @@ def write_delimited(df: DataFrame, path: str, cols: list[str], sep: str = SPACE)
 def write_template(df: DataFrame, path: str, template: str, cols: list[str]) -> None:
     """Write lines formatted by ``template`` (``%s`` per column), e.g. ``"(%s,%s)"``."""
     write_lines(df, path, F.format_string(template, *[not_null_text(c, c) for c in cols]))
+
+
+def write_centers(centers: DataFrame, path: str, flag: str | None = None) -> None:
+    """Write each dataset's centers as comma-separated lines, one per cluster in cluster order.
+
+    One folder per dataset (``<path>/dataset=<name>``), readable back as a center file. With
+    ``flag`` (a boolean column) each line starts with ``1,`` or ``0,``.
+    """
+    from cohortkit.functions.vectors import vector_text
+
+    text = vector_text("center")
+    if flag is not None:
+        text = F.concat(F.when(F.col(flag), F.lit("1,")).otherwise(F.lit("0,")), text)
+    (
+        centers.select("dataset", "cluster_id", text.alias("value"))
+        .repartition("dataset")
+        .sortWithinPartitions("dataset", "cluster_id")
+        .select("dataset", "value")
+        .write.mode("errorifexists")
+        .partitionBy("dataset")
+        .text(path)
+    )
