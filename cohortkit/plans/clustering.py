@@ -476,3 +476,159 @@ def kmeans_sampled(
         F.coalesce(F.col("sse_full"), F.lit(0.0)).alias("sse"),
         F.col("iterations").cast("int").alias("iterations"), "converged",
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+# DuckDB: point lines classified as the jobs classify them, the dimension of each file, its
+# header, per-file statistics, and the saved center files with their checks.
+POINTS_CTES_SQL = r"""
+pl AS (SELECT dataset, line_no, line, string_split(line, ',') AS f FROM point_lines),
+dim_counts AS (
+    SELECT dataset, len(f) AS nf, count(*) AS c FROM pl WHERE line_no > 0 AND line <> ''
+    GROUP BY dataset, len(f)
+),
+dims AS (
+    SELECT dataset, CAST(min(nf) FILTER (WHERE c = maxc) AS INTEGER) AS d
+    FROM (SELECT *, max(c) OVER (PARTITION BY dataset) AS maxc FROM dim_counts) GROUP BY dataset
+),
+classified AS (
+    SELECT pl.dataset, pl.line_no, pl.line,
+        CASE WHEN pl.line = '' THEN 'blank'
+             WHEN len(f) = d AND list_bool_and(list_transform(f, lambda x:
+                  regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                  AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))) THEN 'valid'
+             ELSE 'bad' END AS kind,
+        list_transform(f, lambda x: TRY_CAST(x AS DOUBLE)) AS features
+    FROM pl LEFT JOIN dims USING (dataset) WHERE pl.line_no > 0
+),
+header_parts AS (
+    SELECT dataset,
+        len(f) = 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+            AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AS ok,
+        f
+    FROM pl WHERE line_no = 0
+),
+headers AS (
+    SELECT dataset, CASE WHEN ok THEN TRY_CAST(f[1] AS INTEGER) END AS k,
+           CASE WHEN ok THEN TRY_CAST(f[2] AS BIGINT) END AS total
+    FROM header_parts
+),
+counts AS (
+    SELECT dataset, count(*) FILTER (WHERE kind = 'valid') AS n_valid,
+           count(*) FILTER (WHERE kind = 'blank') AS n_blank, count(*) FILTER (WHERE kind = 'bad') AS n_bad
+    FROM classified GROUP BY dataset
+),
+stats AS (
+    SELECT ds.dataset, h.k, h.total, dims.d, coalesce(c.n_valid, 0) AS n_valid,
+           coalesce(c.n_blank, 0) AS n_blank, coalesce(c.n_bad, 0) AS n_bad
+    FROM (SELECT DISTINCT dataset FROM point_lines) ds
+    LEFT JOIN headers h USING (dataset) LEFT JOIN dims USING (dataset) LEFT JOIN counts c USING (dataset)
+),
+point_stats AS (
+    SELECT *, total = n_valid AS total_matches,
+        CASE WHEN k IS NULL THEN 'bad_header' WHEN k < 1 THEN 'k_invalid'
+             WHEN n_valid < k THEN 'too_few_points' ELSE 'ok' END AS status
+    FROM stats
+),
+valid_points AS (SELECT dataset, line_no, features FROM classified WHERE kind = 'valid'),
+centers AS (
+    SELECT dataset, line_no,
+        CAST(row_number() OVER (PARTITION BY dataset ORDER BY line_no) - 1 AS INTEGER) AS cluster_id,
+        len(string_split(line, ',')) AS n_fields,
+        list_bool_and(list_transform(string_split(line, ','), lambda x:
+            regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))) AS parsed,
+        list_transform(string_split(line, ','), lambda x: TRY_CAST(x AS DOUBLE)) AS center,
+        line
+    FROM center_lines WHERE line <> ''
+),
+center_files AS (
+    SELECT dataset, count(*) FILTER (WHERE line = '') AS n_blank FROM center_lines GROUP BY dataset
+),
+center_per_file AS (
+    SELECT dataset, count(*) AS k_centers, arg_min(n_fields, line_no) AS d_centers,
+           count(DISTINCT n_fields) AS n_dims, min(CAST(parsed AS INTEGER)) AS all_parsed
+    FROM centers GROUP BY dataset
+),
+center_pairs AS (
+    SELECT dataset, sum(c * (c - 1) / 2) AS n_equal_pairs FROM (
+        SELECT dataset, CASE WHEN parsed THEN CAST(center AS VARCHAR) ELSE line END AS key, count(*) AS c
+        FROM centers GROUP BY ALL) GROUP BY dataset
+),
+center_stats AS (
+    SELECT f.dataset, CAST(coalesce(p.k_centers, 0) AS INTEGER) AS k_centers,
+        CAST(f.n_blank AS INTEGER) AS n_blank, CAST(p.d_centers AS INTEGER) AS d_centers,
+        h.k AS header_k, dims.d AS points_d, CAST(coalesce(q.n_equal_pairs, 0) AS INTEGER) AS n_equal_pairs,
+        CASE WHEN f.dataset NOT IN (SELECT dataset FROM point_lines) THEN 'no_points'
+             WHEN p.n_dims > 1 OR p.all_parsed = 0 THEN 'ragged'
+             WHEN p.d_centers IS DISTINCT FROM dims.d THEN 'dim_mismatch' ELSE 'ok' END AS status
+    FROM center_files f LEFT JOIN center_per_file p USING (dataset) LEFT JOIN center_pairs q USING (dataset)
+    LEFT JOIN headers h USING (dataset) LEFT JOIN dims USING (dataset)
+),
+usable_centers AS (
+    SELECT c.dataset, c.cluster_id, c.center FROM centers c
+    JOIN center_stats s USING (dataset) JOIN point_stats p USING (dataset)
+    WHERE s.status = 'ok' AND p.n_valid >= s.k_centers
+),
+distances AS (
+    SELECT p.dataset, p.line_no, c.cluster_id, c.center, p.features,
+        list_reduce(list_transform(range(1, len(p.features) + 1), lambda i:
+            (p.features[i] - c.center[i]) * (p.features[i] - c.center[i])), lambda a, b: a + b) AS sq_dist
+    FROM valid_points p JOIN usable_centers c USING (dataset)
+),
+nearest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, line_no ORDER BY sq_dist, cluster_id) AS rn
+                   FROM distances) WHERE rn = 1
+)"""
+
+POINT_FILE_CHECK_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, k, total, d, n_valid, n_blank, n_bad, total_matches, status FROM point_stats
+"""
+
+POINT_TABLE_LOAD_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, line_no, features FROM valid_points
+"""
+
+CENTER_FILE_CHECK_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, k_centers, n_blank, d_centers, header_k, points_d, n_equal_pairs, status FROM center_stats
+"""
+
+SEED_FIRST_K_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, CAST(rn - 1 AS INTEGER) AS cluster_id, line_no, features AS center FROM (
+    SELECT v.*, s.k, row_number() OVER (PARTITION BY v.dataset ORDER BY v.line_no) AS rn
+    FROM valid_points v JOIN point_stats s USING (dataset) WHERE s.status = 'ok')
+WHERE rn <= k
+"""
+
+CENTER_DISTANCES_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, line_no, cluster_id, sq_dist FROM distances
+"""
+
+ASSIGN_TO_SAVED_CENTERS_SQL = f"""
+WITH {POINTS_CTES_SQL}
+SELECT dataset, line_no, cluster_id, sq_dist FROM nearest
+"""
+
+KMEANS_ROUND_SQL = f"""
+WITH {POINTS_CTES_SQL},
+sums AS (
+    SELECT dataset, cluster_id, count(*) AS n, avg(features[1]) AS m1, avg(features[2]) AS m2,
+           avg(features[3]) AS m3
+    FROM nearest GROUP BY dataset, cluster_id
+),
+moved AS (
+    SELECT c.dataset, c.cluster_id, c.center AS old, coalesce(s.n, 0) AS n,
+        CASE WHEN coalesce(s.n, 0) > 0 THEN list_slice([s.m1, s.m2, s.m3], 1, len(c.center))
+             ELSE c.center END AS center
+    FROM usable_centers c LEFT JOIN sums s USING (dataset, cluster_id)
+)
+SELECT dataset, cluster_id, center, n, n > 0 AND center <> old AS changed,
+       bool_or(n > 0 AND center <> old) OVER (PARTITION BY dataset) AS any_changed
+FROM moved
+"""
