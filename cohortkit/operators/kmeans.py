@@ -30,11 +30,11 @@ from cohortkit.sources.storage import fresh_path, materialize
 MAX_BROADCAST_COORDS = 4_000_000
 # Rounds kept in memory between two commits of the loop state to the work folder.
 COMMIT_EVERY = 5
-# Runs whose points hold at most this many coordinates iterate inside one task each; larger
-# runs iterate with one distributed pass over their points per round.
-LOCAL_MAX_COORDS = 250_000
-# Points per block when one task computes distances, to bound its memory.
-LOCAL_BLOCK = 65_536
+# Runs whose points hold at most this many coordinates (16 MB of doubles) iterate inside one
+# task each; larger runs iterate with one distributed pass over their points per round.
+LOCAL_MAX_COORDS = 2_000_000
+# Distance entries (points x centers x dimensions) one task computes at a time, to bound memory.
+LOCAL_BLOCK = 4_194_304
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -214,6 +214,42 @@ def lloyd_round(
     )
 
 
+def cluster_means(assigned: DataFrame) -> DataFrame:
+    """Coordinate-wise mean of the points assigned to each cluster: ``run, cluster_id, center, n``.
+
+    ``assigned`` has ``run, cluster_id, features``. Works for any dimension; partial sums per
+    coordinate are combined map-side.
+    """
+    per_coord = assigned.select("run", "cluster_id", F.posexplode("features").alias("i", "v"))
+    sums = per_coord.groupBy("run", "cluster_id", "i").agg(F.sum("v").alias("s"), F.count("*").alias("n"))
+    return sums.groupBy("run", "cluster_id").agg(
+        F.expr("transform(array_sort(collect_list(struct(i, s / n AS m))), x -> x.m)").alias("center"),
+        F.max("n").alias("n"),
+    )
+
+
+def center_changes(old: DataFrame, means: DataFrame, tol: float = 0.0) -> DataFrame:
+    """New position of every old center and whether it moved by more than ``tol``.
+
+    ``old`` has ``run, cluster_id, center``; ``means`` is ``cluster_means`` output. A center
+    without points keeps its position, with ``n = 0`` and ``changed = false``.
+    """
+    joined = old.alias("o").join(means.alias("m"), ["run", "cluster_id"], "left")
+    n = F.coalesce(F.col("m.n"), F.lit(0)).cast("bigint")
+    new = F.coalesce(F.col("m.center"), F.col("o.center"))
+    moved = F.expr(moved_sql("new_center", "old_center", tol))
+    return joined.select(
+        "run", "cluster_id", new.alias("new_center"), F.col("o.center").alias("old_center"), n.alias("n")
+    ).select(
+        "run", "cluster_id", F.col("new_center").alias("center"), "n", ((F.col("n") > 0) & moved).alias("changed")
+    )
+
+
+def any_changed(changes: DataFrame) -> DataFrame:
+    """Per run, whether any center moved: false means the run has converged."""
+    return changes.groupBy("run").agg(F.bool_or("changed").alias("any_changed"))
+
+
 # --------------------------------------------------------------------------- the loop
 
 CLUSTER_TYPE = "struct<cluster_id:int,center:array<double>,n:bigint,changed:boolean>"

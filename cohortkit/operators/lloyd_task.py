@@ -16,6 +16,8 @@ def lloyd_in_task(
 ) -> pd.DataFrame:
     """All rounds of one small run, computed in one task; one row per (round, cluster).
 
+    ``block`` bounds the distance entries held at once (points x centers x dimensions).
+
     Same rules as the distributed rounds: squared distances summed in coordinate order,
     ties to the lowest cluster_id, per-cluster sums in line order divided by the count,
     empty clusters keep their center.
@@ -31,13 +33,14 @@ def lloyd_in_task(
         else np.zeros((0, centers.shape[1]))
     )
     k, dim = centers.shape
+    rows = max(1, block // max(1, k * dim))
     out = [(0, ids[j], centers[j].tolist(), None, None, max_iter <= 0, False) for j in range(k)]
     for round_no in range(1, max_iter + 1):
         labels = np.empty(len(data), dtype="int64")
-        for lo in range(0, len(data), block):
-            part = data[lo : lo + block]
+        for lo in range(0, len(data), rows):
+            part = data[lo : lo + rows]
             dist = ((part[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-            labels[lo : lo + block] = dist.argmin(axis=1)
+            labels[lo : lo + rows] = dist.argmin(axis=1)
         n = np.bincount(labels, minlength=k)
         sums = np.stack([np.bincount(labels, weights=data[:, i], minlength=k) for i in range(dim)], axis=1)
         new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers)

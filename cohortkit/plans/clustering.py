@@ -632,3 +632,29 @@ SELECT dataset, cluster_id, center, n, n > 0 AND center <> old AS changed,
        bool_or(n > 0 AND center <> old) OVER (PARTITION BY dataset) AS any_changed
 FROM moved
 """
+
+
+# --------------------------------------------------------------------------- text files
+
+
+def scan_points(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Point files read from text: ``(headers: dataset, k, total; points: dataset, line_no, features)``.
+
+    Each file under ``path`` is one dataset, named by its path.
+    """
+    from cohortkit.operators.points import classify_point_lines
+    from cohortkit.sources.text import scan_line_table
+
+    lines = scan_line_table(spark, path, "dataset")
+    dims = point_dims(lines)
+    points = classify_point_lines(lines, dims).filter(F.col("kind") == "valid")
+    return headers(lines), points.select("dataset", "line_no", "features")
+
+
+def scan_centers(spark: SparkSession, path: str) -> DataFrame:
+    """Center files read from text (as ``write_centers`` writes them): ``dataset, cluster_id, center``."""
+    from cohortkit.sources.text import scan_line_table
+
+    return parse_centers(scan_line_table(spark, path, "dataset")).select(
+        "dataset", "cluster_id", "center", "parsed"
+    )

@@ -96,3 +96,40 @@ def write_centers(centers: DataFrame, path: str, flag: str | None = None) -> Non
         .partitionBy("dataset")
         .text(path)
     )
+
+
+def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataFrame:
+    """Text files as a line table: ``<name>, line_no, line``, with exact zero-based line numbers.
+
+    Spark's text source has no row index. Each file split is read by one task in file order,
+    so a row's position inside its split is its offset from the split's first row id; a
+    split's first line number is the count of lines in the earlier splits of the same file.
+    Only one row per split goes through a window, never the lines themselves. ``name`` takes
+    the partition column of that name when the folder is partitioned by it (as center files
+    written by ``write_centers`` are), else the file path.
+    """
+    from cohortkit.sources.storage import materialize
+
+    raw = spark.read.text(path)
+    source = F.col(name) if name in raw.columns else F.col("_metadata.file_path")
+    numbered = raw.select(
+        source.alias(name),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    # The ids depend on how this read was split, so number the lines from one stored copy.
+    numbered = materialize(numbered, "line-table")
+    blocks = numbered.groupBy("_path", "_block").agg(
+        F.count("*").alias("_n"), F.min("_id").alias("_first")
+    )
+    from pyspark.sql import Window
+
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(offsets, ["_path", "_block"]).select(
+        name, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line"
+    )

@@ -199,3 +199,21 @@ def test_all_points_pooled(spark, tiny, tmp_path):
 ])
 def test_matches_reference_sql(spark, sf_small, name):
     assert_matches_sql(getattr(C, name)(spark, sf_small), getattr(C, name.upper() + "_SQL"), sf_small)
+
+
+def test_step_operators_match_the_fused_round(spark):
+    pts = spark.createDataFrame(
+        [("d", i, v) for i, v in enumerate([[0.0, 0.0], [0.0, 2.0], [2.0, 0.0], [10.0, 10.0], [10.0, 12.0], [12.0, 10.0]])],
+        "dataset string, line_no bigint, features array<double>",
+    )
+    seeds = spark.createDataFrame(
+        [("r", "d", 0, [0.0, 0.0]), ("r", "d", 1, [0.0, 2.0]), ("r", "d", 2, [100.0, 100.0])],
+        "run string, dataset string, cluster_id int, center array<double>",
+    )
+    assigned = km.assign(pts, seeds, 6)
+    changes = km.center_changes(seeds.select("run", "cluster_id", "center"), km.cluster_means(assigned))
+    got = {r.cluster_id: (r.center, r.n, r.changed) for r in changes.collect()}
+    assert got == {0: ([1.0, 0.0], 2, True), 1: ([8.0, 8.5], 4, True), 2: ([100.0, 100.0], 0, False)}
+    assert km.any_changed(changes).first().any_changed
+    fused = km.lloyd_round(pts, km.seed_state(seeds), 6, 2).first()
+    assert {c.cluster_id: (c.center, c.n, c.changed) for c in fused.centers} == got
