@@ -26,6 +26,24 @@ from cohortkit.functions.text import (
 # Reasons a score line cannot be read, in the order they are checked.
 SCORE_REASONS = ("empty", "fields", "id", "id_range", "score", "score_range")
 
+# A readable score line after trailing spaces are dropped: integer text, one space, decimal
+# text, then nothing or a space and any further fields.
+SCORE_LINE_TEXT = r"(?s)^[+-]?[0-9]+ [+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?( .*)?\z"
+
+
+def score_parts(line: str = "line") -> tuple:
+    """``(id, score, valid)`` columns for ``id score`` lines, without splitting into arrays.
+
+    One anchored regular expression checks the layout; the two fields are cut out with
+    ``substring_index``. ``valid`` equals "no reason" in ``with_score_fields``, which explains
+    invalid lines but costs more per line.
+    """
+    stripped = drop_trailing_spaces(line)
+    id_value = F.substring_index(stripped, " ", 1).try_cast("bigint")
+    score_value = F.substring_index(F.substring_index(stripped, " ", 2), " ", -1).try_cast("double")
+    valid = stripped.rlike(SCORE_LINE_TEXT) & id_value.isNotNull() & is_finite(score_value)
+    return id_value, score_value, valid
+
 
 def with_score_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``id``, ``score`` and ``reason`` to lines of the form ``id score``.
@@ -60,7 +78,10 @@ def valid_score_lines(score_lines: DataFrame) -> DataFrame:
     decided per row and the copies are merged afterwards; only parsed numbers, not the line
     text, cross the shuffle.
     """
-    parsed = with_score_fields(score_lines).filter(F.col("reason").isNull())
+    id_value, score_value, valid = score_parts("line")
+    parsed = score_lines.filter(valid).select(
+        "file", "line_no", "arrived", id_value.alias("id"), score_value.alias("score")
+    )
     distinct = parsed.groupBy("file", "line_no").agg(
         F.min("id").alias("id"),
         F.min("score").alias("score"),
@@ -78,8 +99,13 @@ def valid_score_lines(score_lines: DataFrame) -> DataFrame:
 
 
 def invalid_score_lines(score_lines: DataFrame) -> DataFrame:
-    """One row per distinct invalid ``(file, line_no)``: file, line_no, line, reason."""
-    parsed = with_score_fields(score_lines).filter(F.col("reason").isNotNull())
+    """One row per distinct invalid ``(file, line_no)``: file, line_no, line, reason.
+
+    The cheap check picks the invalid lines first; only those get the ordered reason checks.
+    """
+    _, _, valid = score_parts("line")
+    bad = score_lines.filter(~valid).select("file", "line_no", "line")
+    parsed = with_score_fields(bad)
     return parsed.select("file", "line_no", "line", "reason").dropDuplicates(["file", "line_no"])
 
 

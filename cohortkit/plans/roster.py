@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from cohortkit.functions.keys import team_of
 from cohortkit.operators.parsing import (
     invalid_roster_lines,
+    score_parts,
     valid_roster_lines,
     valid_score_lines,
-    with_score_fields,
 )
 from cohortkit.operators.scoring import bucket_mean, random_score
 from cohortkit.plans.common import ROSTER_LINES_CTES_SQL, SCORE_LINES_CTES_SQL, job_dir
@@ -57,9 +57,11 @@ def roster_team_means(
     out = job_dir(spark, out_dir, "roster_team_means")
     keyed = random_score_keyed(spark, data_dir, seed)
     write_delimited(keyed, f"{out}/scores", ["id", "score"])
-    scored = with_score_fields(scan_lines(spark, f"{out}/scores"), line="value")
-    valid = scored.filter(F.col("reason").isNull())
-    means = materialize(bucket_mean(valid, "id", "score"), "roster-team-means")
+    id_value, score_value, valid = score_parts("value")
+    scored = scan_lines(spark, f"{out}/scores").filter(valid).select(
+        id_value.alias("id"), score_value.alias("score")
+    )
+    means = materialize(bucket_mean(scored, "id", "score"), "roster-team-means")
     write_template(means, f"{out}/means", "(%s,%s)", ["team", "mean_score"])
     return means.select("team", "n", "mean_score")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.parsing import (
     invalid_score_lines,
+    score_parts,
     valid_score_lines,
     with_score_fields,
 )
@@ -275,9 +276,8 @@ def _file_stats(lines: DataFrame) -> DataFrame:
     """Per file: batch day, deliveries, first and last arrival, distinct and valid lines, rows."""
     from cohortkit.functions.keys import batch_day_of
 
-    parsed = with_score_fields(lines).select(
-        "file", "line_no", "arrived", F.col("reason").isNull().cast("int").alias("valid")
-    )
+    _, _, valid = score_parts("line")
+    parsed = lines.select("file", "line_no", "arrived", valid.cast("int").alias("valid"))
     per_line = parsed.groupBy("file", "line_no").agg(
         F.count("*").alias("rows"), F.max("valid").alias("valid")
     )

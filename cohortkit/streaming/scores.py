@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import team_of
-from cohortkit.operators.parsing import with_score_fields
+from cohortkit.operators.parsing import score_parts
 from cohortkit.plans.common import SCORE_LINES_CTES_SQL, job_dir
 from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import SCORE_LINES, score_lines
@@ -19,12 +19,12 @@ DELIVERIES_PER_STEP = 8
 def _line_log(spark: SparkSession, data_dir: str, out: str) -> UpdateLog:
     """Stream score lines into a per-line table: first arrival, copies, validity."""
     stream = stream_table(spark, data_dir, SCORE_LINES)
-    parsed = with_score_fields(stream)
-    per_line = parsed.groupBy("file", "line_no").agg(
+    _, _, valid = score_parts("line")
+    per_line = stream.withColumn("valid", valid.cast("int")).groupBy("file", "line_no").agg(
         F.min("line").alias("line"),
         F.min("arrived").alias("first_arrived"),
         F.count("*").alias("copies"),
-        F.max(F.col("reason").isNull().cast("int")).alias("valid"),
+        F.max("valid").alias("valid"),
     )
     log = UpdateLog(f"{out}/lines")
     drain(per_line.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoints/lines")
@@ -58,8 +58,10 @@ def team_mean_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = job_dir(spark, out_dir, "team_mean_stream")
     stream = stream_table(spark, data_dir, SCORE_LINES)
-    valid = with_score_fields(stream).filter(F.col("reason").isNull())
-    once = valid.select("file", "line_no", "id", "score").dropDuplicates(["file", "line_no"])
+    id_value, score_value, valid = score_parts("line")
+    once = stream.filter(valid).select(
+        "file", "line_no", id_value.alias("id"), score_value.alias("score")
+    ).dropDuplicates(["file", "line_no"])
     teams = once.groupBy(team_of("id").alias("team")).agg(
         F.count("*").alias("n"), F.sum("score").alias("total")
     )
@@ -138,7 +140,10 @@ def team_mean_incremental(
         upto = next_times[-1]["arrived"]
         step += 1
         batch = pending.filter(F.col("arrived") <= F.lit(upto))
-        parsed = with_score_fields(batch).filter(F.col("reason").isNull())
+        id_value, score_value, valid = score_parts("line")
+        parsed = batch.filter(valid).select(
+            "file", "line_no", "arrived", id_value.alias("id"), score_value.alias("score")
+        )
         per_line = parsed.groupBy("file", "line_no").agg(
             F.min("id").alias("id"), F.min("score").alias("score"), F.min("arrived").alias("arrived")
         )
