@@ -478,7 +478,7 @@ def kmeans_sampled(
     )
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- expected-result SQL
 
 # DuckDB: point lines classified as the jobs classify them, the dimension of each file, its
 # header, per-file statistics, and the saved center files with their checks.

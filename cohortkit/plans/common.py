@@ -1,4 +1,4 @@
-"""Helpers shared by the jobs: output folders and the reference SQL for parsed lines."""
+"""Helpers shared by the jobs: output folders and the expected-result SQL for parsed lines."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def job_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 # DuckDB: every distinct (file, line_no) of score_lines checked the way the jobs check it,
-# then the valid ones with id, score, team and batch day. Used as CTEs by reference queries.
+# then the valid ones with id, score, team and batch day. Used as CTEs by the expected-result queries.
 SCORE_LINES_CTES_SQL = r"""
 score_distinct AS (
     SELECT file, line_no, min(line) AS line, min(arrived) AS first_arrived, count(*) AS copies

@@ -156,7 +156,12 @@ def sort_scores_by_id(spark: SparkSession, data_dir: str, out_dir: str | None =
     several tasks; ids never decrease across the output files.
     """
     out = job_dir(spark, out_dir, "sort_scores_by_id")
-    rows = valid_score_lines(score_lines(spark, data_dir)).select("id", "score", "file", "line_no")
+    # Parse once: the range partitioner's sample, the published sort and the returned sort
+    # all read the stored rows.
+    rows = materialize(
+        valid_score_lines(score_lines(spark, data_dir)).select("id", "score", "file", "line_no"),
+        "valid-scores",
+    )
     ordered = rows.orderBy("id", "file", "line_no")
     write_delimited(ordered, f"{out}/scores", ["id", "score"])
     return ordered

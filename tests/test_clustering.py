@@ -1,4 +1,4 @@
-"""Clustering jobs: hand-made point files, a plain-Python k-means, and the reference SQL."""
+"""Clustering jobs: hand-made point files, a plain-Python k-means, and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import kmeans as km
 from cohortkit.plans import clustering as C
-from tests import kmeans_reference as ref
+from tests import plain_kmeans as ref
 from tests.conftest import assert_matches_sql, duck
 
 
@@ -197,7 +197,7 @@ def test_all_points_pooled(spark, tiny, tmp_path):
     "point_file_check", "point_table_load", "center_file_check", "seed_first_k",
     "center_distances", "assign_to_saved_centers", "kmeans_round",
 ])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(C, name)(spark, sf_small), getattr(C, name.upper() + "_SQL"), sf_small)
 
 

@@ -1,4 +1,4 @@
-"""Person/address joins: hand-made lines and agreement with the reference SQL."""
+"""Person/address joins: hand-made lines and agreement with the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -56,5 +56,5 @@ def test_sorted_by_key_bytes(spark, sf_small):
     "unmatched_persons", "ambiguous_address_keys", "duplicate_person_ids", "join_variant_diff",
     "place_population", "route_mixed_lines", "sort_join_by_key_text",
 ])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(P, name)(spark, sf_small), getattr(P, name.upper() + "_SQL"), sf_small)

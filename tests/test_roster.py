@@ -62,5 +62,5 @@ def test_roster_team_means_chain(spark, sf_small, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["roster_unscored", "roster_duplicate_ids"])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(R, name)(spark, sf_small), getattr(R, name.upper() + "_SQL"), sf_small)

@@ -1,4 +1,4 @@
-"""Score-line jobs: golden rows built here, and agreement with the reference SQL."""
+"""Score-line jobs: golden rows built here, and agreement with the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -138,5 +138,5 @@ def test_approx_median_and_distinct(spark, sf_small):
     "team_score_stats", "score_bands", "top_active_ids", "team_day_mean", "team_rank",
     "student_summary", "file_load_stats", "late_batches", "approx_heavy_ids",
 ])
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(S, name)(spark, sf_small), getattr(S, name.upper() + "_SQL"), sf_small)

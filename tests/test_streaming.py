@@ -1,4 +1,4 @@
-"""Streaming and incremental jobs: agreement with the reference SQL, and restarts."""
+"""Streaming and incremental jobs: agreement with the expected-result SQL, and restarts."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES)
-def test_matches_reference_sql(spark, sf_small, module, name):
+def test_matches_expected_sql(spark, sf_small, module, name):
     assert_matches_sql(getattr(module, name)(spark, sf_small), getattr(module, name.upper() + "_SQL"), sf_small)
 
 
