@@ -16,7 +16,7 @@ def lloyd_in_task(
 ) -> pd.DataFrame:
     """All rounds of one small run, computed in one task; one row per (round, cluster).
 
-    ``block`` bounds the distance entries held at once (points x centers x dimensions).
+    ``block`` bounds the distance entries held at once (points x centers).
 
     Same rules as the distributed rounds: squared distances summed in coordinate order,
     ties to the lowest cluster_id, per-cluster sums in line order divided by the count,
@@ -25,24 +25,29 @@ def lloyd_in_task(
     seeds = seeds.sort_values("cluster_id")
     run, dataset = seeds["run"].iloc[0], seeds["dataset"].iloc[0]
     ids = seeds["cluster_id"].to_numpy()
-    centers = np.array([np.asarray(c, dtype="float64") for c in seeds["center"]])
+    centers = np.stack([np.asarray(c, dtype="float64") for c in seeds["center"]])
+    k, dim = centers.shape
     pts = points.sort_values("line_no")
     data = (
-        np.array([np.asarray(f, dtype="float64") for f in pts["features"]])
+        np.stack(pts["features"].to_numpy()).astype("float64", copy=False)
         if len(pts)
-        else np.zeros((0, centers.shape[1]))
+        else np.zeros((0, dim))
     )
-    k, dim = centers.shape
-    rows = max(1, block // max(1, k * dim))
+    # One contiguous column per coordinate; distances add coordinate by coordinate, in order.
+    cols = [np.ascontiguousarray(data[:, i]) for i in range(dim)]
+    rows = max(1, block // max(1, k))
     out = [(0, ids[j], centers[j].tolist(), None, None, max_iter <= 0, False) for j in range(k)]
     for round_no in range(1, max_iter + 1):
         labels = np.empty(len(data), dtype="int64")
         for lo in range(0, len(data), rows):
-            part = data[lo : lo + rows]
-            dist = ((part[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+            diff = np.subtract.outer(cols[0][lo : lo + rows], centers[:, 0])
+            dist = diff * diff
+            for i in range(1, dim):
+                diff = np.subtract.outer(cols[i][lo : lo + rows], centers[:, i])
+                dist += diff * diff
             labels[lo : lo + rows] = dist.argmin(axis=1)
         n = np.bincount(labels, minlength=k)
-        sums = np.stack([np.bincount(labels, weights=data[:, i], minlength=k) for i in range(dim)], axis=1)
+        sums = np.stack([np.bincount(labels, weights=c, minlength=k) for c in cols], axis=1)
         new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centers)
         delta = np.abs(new - centers) > tol if tol else new != centers
         changed = (n > 0) & delta.any(axis=1)
