@@ -311,14 +311,19 @@ class KMeansRuns:
         return self.state(states[-1][0], attempt)
 
     def commit_frame(self, states: DataFrame) -> None:
-        """Write many rounds at once (``states`` has a ``round`` column), then record them."""
+        """Write many rounds at once (``states`` has a ``round`` column), then record them.
+
+        The rounds go to one attempt folder with ``round`` as an ordinary column, so a run's
+        whole history costs a few files instead of one per round.
+        """
         attempt = "a" + uuid.uuid4().hex[:12]
-        states = states.select(
-            "run", "dataset", "centers", "done", "converged", "round", F.lit(attempt).alias("attempt")
+        path = f"{self.folder}/rounds/attempt={attempt}"
+        states.select("run", "dataset", "centers", "done", "converged", "round").write.mode(
+            "errorifexists"
+        ).parquet(path)
+        marker = self.spark.read.parquet(path).select("round").distinct().select(
+            F.col("round").cast("int").alias("round"), F.lit(attempt).alias("attempt")
         )
-        states = materialize(states, "kmeans-rounds")
-        states.write.mode("append").partitionBy("round", "attempt").parquet(f"{self.folder}/rounds")
-        marker = states.select("round", "attempt").distinct()
         marker.coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
 
     def _states(self) -> DataFrame:
