@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for this application's tables.
 
-    ``spark.checkpoint.dir`` when the cluster names one, else the SQL warehouse folder, which
-    is also shared by all executors.
+    ``spark.checkpoint.dir`` when the cluster names one. A local master (one machine) may fall
+    back to the SQL warehouse folder; on a cluster that folder can be machine-local, so there
+    the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not path:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse or not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        path = f"{path.rstrip('/')}/_cohortkit_work"
+        path = f"{warehouse.rstrip('/')}/_cohortkit_work"
     return path.rstrip("/")
 
 
