@@ -53,6 +53,12 @@ def sf_small(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    return f"{data_root}/odd"
+
+
 @pytest.fixture
 def out_dir():
     return tempfile.mkdtemp(prefix="cohortkit-out-", dir="/tmp") + "/out"

@@ -58,3 +58,9 @@ def test_sorted_by_key_bytes(spark, sf_small):
 ])
 def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(P, name)(spark, sf_small), getattr(P, name.upper() + "_SQL"), sf_small)
+
+
+@pytest.mark.parametrize("name", [n for n in dir(P) if n.endswith("_SQL") and "_CTES_" not in n])
+def test_odd_tables_match_expected_sql(spark, odd_dir, name):
+    job = getattr(P, name[: -len("_SQL")].lower())
+    assert_matches_sql(job(spark, odd_dir), getattr(P, name), odd_dir)

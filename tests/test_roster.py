@@ -64,3 +64,9 @@ def test_roster_team_means_chain(spark, sf_small, tmp_path):
 @pytest.mark.parametrize("name", ["roster_unscored", "roster_duplicate_ids"])
 def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(R, name)(spark, sf_small), getattr(R, name.upper() + "_SQL"), sf_small)
+
+
+@pytest.mark.parametrize("name", [n for n in dir(R) if n.endswith("_SQL") and "_CTES_" not in n])
+def test_odd_tables_match_expected_sql(spark, odd_dir, name):
+    job = getattr(R, name[: -len("_SQL")].lower())
+    assert_matches_sql(job(spark, odd_dir), getattr(R, name), odd_dir)

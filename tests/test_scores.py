@@ -140,3 +140,9 @@ def test_approx_median_and_distinct(spark, sf_small):
 ])
 def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(S, name)(spark, sf_small), getattr(S, name.upper() + "_SQL"), sf_small)
+
+
+@pytest.mark.parametrize("name", [n for n in dir(S) if n.endswith("_SQL") and "_CTES_" not in n])
+def test_odd_tables_match_expected_sql(spark, odd_dir, name):
+    job = getattr(S, name[: -len("_SQL")].lower())
+    assert_matches_sql(job(spark, odd_dir), getattr(S, name), odd_dir)
