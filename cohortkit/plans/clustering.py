@@ -26,7 +26,7 @@ from cohortkit.operators.points import (
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import center_lines, point_lines
-from cohortkit.sources.text import write_centers
+from cohortkit.sources.text import scan_line_table, write_centers
 
 MAX_ITER = 100
 # Seed of the reproducible random draws (seeding, restarts, samples).
@@ -642,9 +642,6 @@ def scan_points(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
     Each file under ``path`` is one dataset, named by its path.
     """
-    from cohortkit.operators.points import classify_point_lines
-    from cohortkit.sources.text import scan_line_table
-
     lines = scan_line_table(spark, path, "dataset")
     dims = point_dims(lines)
     points = classify_point_lines(lines, dims).filter(F.col("kind") == "valid")
@@ -653,8 +650,6 @@ def scan_points(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def scan_centers(spark: SparkSession, path: str) -> DataFrame:
     """Center files read from text (as ``write_centers`` writes them): ``dataset, cluster_id, center``."""
-    from cohortkit.sources.text import scan_line_table
-
     return parse_centers(scan_line_table(spark, path, "dataset")).select(
         "dataset", "cluster_id", "center", "parsed"
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import SPACE, col_of, split_fields
+from cohortkit.functions.vectors import vector_text
+from cohortkit.sources.storage import materialize
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +32,7 @@ def scan_delimited(
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
-    stripped = F.regexp_replace(F.col("value"), f"(?:{_quote(sep)})+\\z", "")
+    stripped = F.regexp_replace(F.col("value"), f"(?:{re.escape(sep)})+\\z", "")
     fields = split_fields(stripped, sep)
     cols = []
     for i, (name, dtype) in enumerate(schema):
@@ -47,12 +51,6 @@ def scan_delimited(
     return out
 
 
-def _quote(sep: str) -> str:
-    import re
-
-    return re.escape(sep)
-
-
 def not_null_text(c: Column | str, what: str = "value") -> Column:
     """The column as text, failing the job on NULL (a NULL would shift delimited fields)."""
     c = col_of(c)
@@ -82,8 +80,6 @@ def write_centers(centers: DataFrame, path: str, flag: str | None = None) -> Non
     One folder per dataset (``<path>/dataset=<name>``), readable back as a center file. With
     ``flag`` (a boolean column) each line starts with ``1,`` or ``0,``.
     """
-    from cohortkit.functions.vectors import vector_text
-
     text = vector_text("center")
     if flag is not None:
         text = F.concat(F.when(F.col(flag), F.lit("1,")).otherwise(F.lit("0,")), text)
@@ -108,8 +104,6 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     the partition column of that name when the folder is partitioned by it (as center files
     written by ``write_centers`` are), else the file path.
     """
-    from cohortkit.sources.storage import materialize
-
     raw = spark.read.text(path)
     source = F.col(name) if name in raw.columns else F.col("_metadata.file_path")
     numbered = raw.select(
@@ -124,8 +118,6 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     blocks = numbered.groupBy("_path", "_block").agg(
         F.count("*").alias("_n"), F.min("_id").alias("_first")
     )
-    from pyspark.sql import Window
-
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.vectors import comma_fields, is_decimal_vector, nearest, to_vector
-from cohortkit.operators.kmeans import center_arrays, seed_state
+from cohortkit.operators.kmeans import center_arrays
 from cohortkit.operators.points import parse_centers
 from cohortkit.plans.clustering import POINTS_CTES_SQL
 from cohortkit.plans.common import job_dir
