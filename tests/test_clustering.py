@@ -217,3 +217,25 @@ def test_step_operators_match_the_fused_round(spark):
     assert km.any_changed(changes).first().any_changed
     fused = km.lloyd_round(pts, km.seed_state(seeds), 6, 2).first()
     assert {c.cluster_id: (c.center, c.n, c.changed) for c in fused.centers} == got
+
+
+def test_pooled_and_elbow_match_plain_python(spark, sf_small, tmp_path):
+    files = ref.parse_files(duck(sf_small).execute("SELECT dataset, line_no, line FROM point_lines").fetchall())
+    pooled = [p for ds in sorted(files) if files[ds]["d"] == 2 for _, p in files[ds]["pts"]]
+    if len(pooled) >= 8:
+        centers, n, it, conv, _ = ref.lloyd(list(enumerate(pooled)), pooled[:8])
+        got = {r.cluster_id: r for r in C.kmeans_all_points(spark, sf_small, str(tmp_path / "p")).collect()}
+        for j in range(8):
+            assert (got[j].center, got[j].n, got[j].iterations, got[j].converged) == (centers[j], n[j], it, conv)
+    elbow = {(r.dataset, r.k): r for r in C.kmeans_elbow(spark, sf_small, str(tmp_path / "e")).collect()}
+    for ds, info in files.items():
+        if info["k"] is None:
+            continue
+        for k in range(1, 11):
+            if len(info["pts"]) < k:
+                continue
+            c, _, it, conv, _ = ref.lloyd(info["pts"], [p for _, p in info["pts"][:k]])
+            cost = sum(ref.sq_dist(p, c[ref.nearest(p, c)]) for _, p in info["pts"])
+            r = elbow[(ds, k)]
+            assert (r.iterations, r.converged) == (it, conv)
+            assert r.cost == pytest.approx(cost, rel=1e-12)
