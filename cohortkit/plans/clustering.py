@@ -318,7 +318,8 @@ def kmeans_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def kmeans_elbow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clustering cost of every point file for k = 1..10 (first-k seeds), to choose k.
 
-    All (dataset, k) runs iterate together, one pass over the points per round.
+    All (dataset, k) runs are clustered by the same Spark jobs; the k of a run is the number
+    after its last ``#k=``.
     """
     out = job_dir(spark, out_dir, "kmeans_elbow")
     t = PointTables(spark, data_dir)
@@ -423,10 +424,10 @@ def kmeans_best_of_restarts(
     runs = km.lloyd(t.points, seeds, max_iter=MAX_ITER, folder=f"{out}/runs")
     final = materialize(runs.final(), "restart-final")
     cost = km.run_cost(t.points, final)
-    scored = cost.select(
+    scored = cost.join(final.select("run", "dataset").distinct(), "run").select(
         "run",
-        F.element_at(F.split("run", "#r="), 1).alias("dataset"),
-        F.element_at(F.split("run", "#r="), -1).cast("int").alias("restart"),
+        "dataset",
+        F.regexp_extract("run", "#r=([0-9]+)$", 1).cast("int").alias("restart"),
         "cost",
     )
     best = scored.groupBy("dataset").agg(F.min(F.struct("cost", "restart", "run")).alias("b"))

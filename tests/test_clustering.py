@@ -239,3 +239,20 @@ def test_pooled_and_elbow_match_plain_python(spark, sf_small, tmp_path):
             r = elbow[(ds, k)]
             assert (r.iterations, r.converged) == (it, conv)
             assert r.cost == pytest.approx(cost, rel=1e-12)
+
+
+def test_best_of_restarts_and_sampled_cover_all_points(spark, tiny, tmp_path):
+    t = C.PointTables(spark, tiny)
+    valid = dict(t.stats.filter("status = 'ok'").select("dataset", "n_valid").collect())
+    best = C.kmeans_best_of_restarts(spark, tiny, str(tmp_path / "b"), restarts=3).collect()
+    for ds, n_valid in valid.items():
+        rows = [r for r in best if r.dataset == ds]
+        assert len({r.restart for r in rows}) == 1 and sum(r.n for r in rows) == n_valid
+        pts = [r.features for r in t.points.filter(f"dataset = '{ds}'").collect()]
+        centers = [r.center for r in sorted(rows, key=lambda r: r.cluster_id)]
+        assert rows[0].cost == pytest.approx(sum(ref.sq_dist(p, centers[ref.nearest(p, centers)]) for p in pts))
+    sampled = C.kmeans_sampled(spark, tiny, str(tmp_path / "s")).collect()
+    for ds, n_valid in valid.items():
+        rows = [r for r in sampled if r.dataset == ds]
+        assert sum(r.n for r in rows) == n_valid
+        assert sum(r.n_sample for r in rows) <= n_valid
