@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm import minhash
+from cohortkit.llm import minhash, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity 0.8 or more."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), width=4)
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and how many partners each has."""
+    return vectors.linked_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
