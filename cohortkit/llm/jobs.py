@@ -7,8 +7,9 @@ returns ids with digests of what the operator made.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, vectors
+from cohortkit.llm import minhash, quality, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,18 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and how many partners each has."""
     return vectors.linked_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and repetition counts of every document, and whether it survives line cleaning.
+
+    Documents of fewer than 10 words, or with over a fifth of their words in repeated windows,
+    fail before the lines are judged.
+    """
+    docs = _table(spark, data_dir, "documents")
+    docs = docs.withColumn("stats", quality.text_statistics(F.col("text")))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return (
+        quality.clean_lines(docs)
+        .select("doc_id", "stats.*", failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"), "lost")
+    )
