@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, quality, vectors
+from cohortkit.llm import minhash, privacy, quality, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.clean_lines(docs)
         .select("doc_id", "stats.*", failed.alias("base_failed"), (~failed & F.col("passes")).alias("kept"), "lost")
     )
+
+
+def private_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    return privacy.pseudonymise(_table(spark, data_dir, "documents"), key)
