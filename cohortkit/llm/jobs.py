@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, privacy, quality, vectors
+from cohortkit.llm import minhash, mixing, privacy, quality, sharding, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
     """All documents with pseudonyms in place of personal data."""
     return privacy.pseudonymise(_table(spark, data_dir, "documents"), key)
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Deal all documents into shards of equal bytes, counting 16 bytes of overhead for each."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    docs = _table(spark, data_dir, "documents").withColumn("size", size)
+    dealt = sharding.shard_by_bytes(docs, F.col("size"), shards, "doc_id", "text")
+    return dealt.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled mix of all documents in which small sources weigh more than their size."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
