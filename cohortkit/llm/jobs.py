@@ -6,10 +6,13 @@ returns ids with digests of what the operator made.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, mixing, privacy, quality, sharding, vectors
+from cohortkit.llm import minhash, mixing, privacy, quality, sharding, tokenfiles, tokens, vectors
+from cohortkit.sources.storage import fresh_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +68,33 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled mix of all documents in which small sources weigh more than their size."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document, decoded again; digests of both.
+
+    ``tokenizers`` is the folder of the tokenizer files, by default ``$TOKENIZER_DIR``.
+    """
+    ranks = tokens.read_ranks(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoded = tokens.encode_bpe(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return tokens.decode_bpe(encoded.select("doc_id", "ids"), ranks).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token files of all documents, read back: where each begins, its length and a checksum.
+
+    ``tokenizers`` is the folder of the tokenizer files, by default ``$TOKENIZER_DIR``. Documents
+    end with id 1. The files stay in a fresh folder under the work folder.
+    """
+    with open(f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        rules = file.read()
+    path = fresh_path(spark, "token-files")
+    tokenfiles.write_token_files(_table(spark, data_dir, "documents"), path, rules, end_id=1)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
