@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,7 +107,8 @@ def write_token_files(
                 for found in rules.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False):
                     yield np.array(found.ids, "<u4").tobytes()
 
-        encoder = Remembering(lambda text: text.replace("\n", " ").split(" "), encode)
+        name = hashlib.sha256(tokenizer.encode()).hexdigest()
+        encoder = Remembering(name, lambda text: text.replace("\n", " ").split(" "), encode)
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         number = start = held = 0
         keys: list[int] = []

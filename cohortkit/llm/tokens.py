@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Words are merged in pieces: contractions, letters, numbers, other marks, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once, and distinct pieces that a task remembers (about 100 MB).
-SLICE_CHARS, REMEMBERED = 2_000_000, 500_000
+#: Characters encoded at once, and distinct pieces that a worker remembers (about 200 MB).
+SLICE_CHARS, REMEMBERED = 4_000_000, 1_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -33,86 +35,109 @@ class MergeReplay:
     """Encodes many distinct pieces together by replaying all merges over them.
 
     An inverted index leads from each merge to the places of its token pairs in all pieces. Merges are
-    applied in rank order, each at all its places at once from left to right. Only the pairs with the
-    touched neighbours are then indexed anew; if one of them has a lower rank, it goes first.
+    applied in rank order, each at all its places from left to right. Only the pairs with the touched
+    neighbours are then indexed anew; if one of them has a lower rank, it goes first.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pairs: dict[tuple[int, int], int | None] = {}
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.pairs: dict[int, int] = {}
 
-    def _rank(self, left: int, right: int) -> int | None:
-        pair = left, right
-        if pair not in self.pairs:
-            self.pairs[pair] = self.ranks.get(self.tokens[left] + self.tokens[right])
-        return self.pairs[pair]
+    def _rank(self, left: int, right: int) -> int:
+        """Rank of the merge of two tokens, -1 if there is none."""
+        rank = self.pairs[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
+        return rank
+
+    def _first_pairs(self, ids: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at every place; -1 before and at the ends of pieces."""
+        left, right = ids[:-1], ids[1:]
+        found, places = np.unique(np.where((left < 0) | (right < 0), -1, left << 32 | right), return_inverse=True)
+        known = [self._rank(pair >> 32, pair & 0xFFFFFFFF) if pair >= 0 else -1 for pair in found.tolist()]
+        return np.append(np.array(known, np.int64)[places], -1)
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
         """The ids of every piece as little-endian unsigned 32-bit integers."""
-        whole = [piece.encode() for piece in pieces]
-        open_pieces = [piece for piece in whole if piece not in self.ranks]
-        byte_ids = [self.ranks.get(bytes([b]), -1) for b in range(256)]
-        ids: list[int] = []  # the token that begins at a place, or -1 inside or between pieces
-        for piece in open_pieces:
-            ids.extend(byte_ids[b] for b in piece)
-            ids.append(-1)
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
-        index: dict[int, list[int]] = {}
-        for at in range(len(ids) - 1):
-            if ids[at] >= 0 and ids[at + 1] >= 0:
-                rank = self._rank(ids[at], ids[at + 1])
-                if rank is not None:
-                    index.setdefault(rank, []).append(at)
-        waiting = list(index)
+        if not pieces:
+            return []
+        text = "\0".join(pieces).encode()
+        raw = np.frombuffer(text, np.uint8)
+        lengths = np.array([len(piece.encode()) for piece in pieces])
+        stops = np.cumsum(lengths + 1) - 1
+        first = self.single[raw]
+        first[stops[:-1]] = -1
+        pair = self._first_pairs(first)
+        order = np.argsort(pair, kind="stable")
+        ranks, starts = np.unique(pair[order], return_index=True)
+        groups = np.split(order, starts[1:])
+        index = {rank: group.tolist() for rank, group in zip(ranks.tolist(), groups) if rank >= 0}
+        ids = self._replay(first.tolist(), pair.tolist(), index)
+        for piece, start in zip(pieces, (stops - lengths).tolist()):
+            whole = self.ranks.get(piece.encode())
+            if whole is not None and ids[start] != whole:
+                ids[start : start + len(piece.encode())] = [whole] + [-1] * (len(piece.encode()) - 1)
+        kept = np.array(ids)
+        ends = np.cumsum(kept >= 0)[stops - 1].tolist()
+        made = kept[kept >= 0].astype("<u4").tobytes()
+        return [made[4 * start : 4 * end] for start, end in zip([0, *ends], ends)]
+
+    def _replay(self, ids: list[int], pair: list[int], index: dict[int, list[int]]) -> list[int]:
+        """Apply all merges; a place inside a token or between pieces ends as -1."""
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
+        ids.append(-1)
+        known, waiting = self.pairs, list(index)
         heapq.heapify(waiting)
-        ends = [False] * len(ids)  # places swallowed by a token to their left
         while waiting:
             rank = heapq.heappop(waiting)
-            places = sorted(index.pop(rank, ()))
+            places = sorted(index.pop(rank))
+            lowest = rank
             for n, at in enumerate(places):
-                right = after[at]
-                if ends[at] or ids[right] < 0 or self._rank(ids[at], ids[right]) != rank:
+                if pair[at] != rank:
                     continue
-                ids[at], ends[right] = rank, True
-                after[at] = following = after[right]
-                before[following] = at
-                lowest = rank
-                for left, other in ((before[at], at), (at, following)):
-                    if left >= 0 and ids[left] >= 0 and ids[other] >= 0:
-                        made = self._rank(ids[left], ids[other])
-                        if made is not None:
-                            if made not in index:
-                                index[made] = []
-                                heapq.heappush(waiting, made)
-                            index[made].append(left)
-                            lowest = min(lowest, made)
+                right = after[at]
+                following, left = after[right], before[at]
+                ids[at], ids[right], pair[right], pair[at] = rank, -1, -1, -1
+                after[at], before[following] = following, at
+                for start, a, b in ((left, ids[left], rank), (at, rank, ids[following])):
+                    if start < 0 or a < 0 or b < 0:
+                        continue
+                    made = known.get(a << 32 | b)
+                    if made is None:
+                        made = self._rank(a, b)
+                    pair[start] = made
+                    if made >= 0:
+                        if made in index:
+                            index[made].append(start)
+                        else:
+                            index[made] = [start]
+                            heapq.heappush(waiting, made)
+                            if made < lowest:
+                                lowest = made
                 if lowest < rank:
                     index[rank] = index.get(rank, []) + places[n + 1 :]
                     heapq.heappush(waiting, rank)
                     break
-        merged = iter(self._collect(open_pieces, ids, ends))
-        return [
-            self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged) for piece in whole
-        ]
+        return ids[:-1]
 
-    @staticmethod
-    def _collect(pieces: list[bytes], ids: list[int], ends: list[bool]) -> Iterator[bytes]:
-        kept, inside = np.array(ids, np.int64), ~np.array(ends, bool)
-        start = 0
-        for piece in pieces:
-            stop = start + len(piece)
-            yield kept[start:stop][inside[start:stop]].astype("<u4").tobytes()
-            start = stop + 1
+
+def worker_memory(name: str) -> dict:
+    """A dictionary that lives as long as the Python worker, so its later tasks find it again."""
+    shared = sys.modules.setdefault("_cohortkit_worker_memory", ModuleType("_cohortkit_worker_memory"))
+    return vars(shared).setdefault(name, {})
 
 
 class Remembering:
-    """Encodes texts piece by piece, each distinct piece once while it is remembered."""
+    """Encodes texts piece by piece, each distinct piece once while it is remembered.
+
+    ``name`` tells the pieces of different tokenizers apart in the worker's memory.
+    """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(
+        self, name: str, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]
+    ):
         self.split, self.encode = split, encode
-        self.known: dict[str, bytes] = {}
+        self.known = worker_memory(name)
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
@@ -126,12 +151,12 @@ class Remembering:
         yield from self._encoded(held)
 
     def _encoded(self, texts: list[list[str]]) -> list[bytes]:
-        pieces = set(chain.from_iterable(texts))
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [piece for piece in pieces if piece not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*texts).difference(known))
+        known.update(zip(new, self.encode(new)))
+        return [b"".join(map(known.__getitem__, text)) for text in texts]
 
 
 def encode_bpe(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -143,7 +168,8 @@ def encode_bpe(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Remembering(regex.compile(SPLIT).findall, MergeReplay(parse_ranks(ranks)))
+        name = hashlib.sha256(ranks).hexdigest()
+        encoder = Remembering(name, regex.compile(SPLIT).findall, MergeReplay(parse_ranks(ranks)))
         for batch in batches:
             texts = (text.as_py() or "" for text in batch.column(batch.num_columns - 1))
             ids = pa.array(encoder(texts), pa.binary())
