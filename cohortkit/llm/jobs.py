@@ -11,14 +11,38 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, mixing, privacy, quality, sharding, tokenfiles, tokens, vectors
+from cohortkit.llm import minhash, mixing, privacy, quality, sharding, tokenfiles, tokens, urls, vectors
 from cohortkit.sources.storage import fresh_path
 
+#: Sites with a fixed verdict, for whole hosts with their subdomains or for parts of them.
+SITE_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    A page's url ends in the id of the document taken from it. Labels of these documents say which
+    pages are bad: toxic ones, and those of low quality.
+    """
+    document = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*[^?#]*?/(\d{1,18})(?:\.\w+)?/?(?:[?#]|$)", 1)
+    labels = _table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("_document")).agg(
+        F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+    )
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    known = pages.withColumn("_document", document.try_cast("bigint"))
+    return urls.judge_urls(known.join(labels, "_document", "left"), SITE_RULES)
+
+
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity 0.8 or more."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), width=4)
