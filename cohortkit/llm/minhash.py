@@ -163,6 +163,17 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without near-duplicates: of every group the document with the smallest id stays.
+
+    Takes the options of :func:`near_duplicates`. Rows are passed on unchanged.
+    """
+    found = materialize(near_duplicates(docs, id_col, **options).where("not kept").select("doc_id"), "copies")
+    gone = found.select(F.col("doc_id").alias("_gone"))
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
+    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+
+
 def _verified(
     docs: DataFrame, id_col: str, text_col: str, members: DataFrame, width: int, percent: int
 ) -> DataFrame:
