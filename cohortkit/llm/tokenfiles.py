@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
+import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,23 @@ def _block(part: int, number: int, start: int, keys: list[int], ids: list[bytes]
     return numbers | {"n_tokens": int(lengths.sum())} | {name: x.tobytes() for name, x in arrays.items()}
 
 
+def encode_words(rules: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Ids of every word as little-endian unsigned 32-bit integers.
+
+    Words are encoded as texts of 2,000, since a call costs more than a word. The offsets of the tokens
+    tell to which word each belongs.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
+    for at in range(0, len(words), 2000):
+        some = words[at : at + 2000]
+        found = rules.encode(" ".join(some), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(word) + 1 for word in some])
+        tokens = np.array([start for start, _ in found.offsets], np.int64)
+        cuts = np.searchsorted(tokens, starts).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        yield from (ids[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:]))
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -100,15 +118,8 @@ def write_token_files(
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules = Tokenizer.from_str(tokenizer)
-
-        def encode(words: list[str]) -> Iterator[bytes]:
-            for at in range(0, len(words), 10_000):
-                for found in rules.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False):
-                    yield np.array(found.ids, "<u4").tobytes()
-
-        name = hashlib.sha256(tokenizer.encode()).hexdigest()
-        encoder = Remembering(name, lambda text: text.replace("\n", " ").split(" "), encode)
+        encode = partial(encode_words, Tokenizer.from_str(tokenizer))
+        encoder = Remembering(lambda text: text.replace("\n", " ").split(" "), encode)
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         number = start = held = 0
         keys: list[int] = []

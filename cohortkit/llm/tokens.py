@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
-import sys
 from collections.abc import Callable, Iterable, Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +14,10 @@ from pyspark.sql import functions as F
 
 #: Words are merged in pieces: contractions, letters, numbers, other marks, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once, and distinct pieces that a worker remembers (about 200 MB).
-SLICE_CHARS, REMEMBERED = 4_000_000, 1_000_000
+#: Characters encoded at once, and distinct pieces that a task remembers (about 80 MB).
+SLICE_CHARS, REMEMBERED = 2_000_000, 400_000
+#: Documents that leave a task in one batch.
+BATCH_ROWS = 1000
 
 
 def read_ranks(path: str) -> bytes:
@@ -41,20 +40,19 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.pairs: dict[int, int] = {}
-
-    def _rank(self, left: int, right: int) -> int:
-        """Rank of the merge of two tokens, -1 if there is none."""
-        rank = self.pairs[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        return rank
+        self.pairs = {
+            ranks[token[:k]] << 32 | ranks[token[k:]]: rank
+            for token, rank in ranks.items()
+            for k in range(1, len(token))
+            if token[:k] in ranks and token[k:] in ranks
+        }
 
     def _first_pairs(self, ids: np.ndarray) -> np.ndarray:
         """Rank of the pair that begins at every place; -1 before and at the ends of pieces."""
         left, right = ids[:-1], ids[1:]
         found, places = np.unique(np.where((left < 0) | (right < 0), -1, left << 32 | right), return_inverse=True)
-        known = [self._rank(pair >> 32, pair & 0xFFFFFFFF) if pair >= 0 else -1 for pair in found.tolist()]
+        known = [self.pairs.get(pair, -1) for pair in found.tolist()]
         return np.append(np.array(known, np.int64)[places], -1)
 
     def __call__(self, pieces: list[str]) -> list[bytes]:
@@ -102,10 +100,7 @@ class MergeReplay:
                 for start, a, b in ((left, ids[left], rank), (at, rank, ids[following])):
                     if start < 0 or a < 0 or b < 0:
                         continue
-                    made = known.get(a << 32 | b)
-                    if made is None:
-                        made = self._rank(a, b)
-                    pair[start] = made
+                    pair[start] = made = known.get(a << 32 | b, -1)
                     if made >= 0:
                         if made in index:
                             index[made].append(start)
@@ -121,23 +116,12 @@ class MergeReplay:
         return ids[:-1]
 
 
-def worker_memory(name: str) -> dict:
-    """A dictionary that lives as long as the Python worker, so its later tasks find it again."""
-    shared = sys.modules.setdefault("_cohortkit_worker_memory", ModuleType("_cohortkit_worker_memory"))
-    return vars(shared).setdefault(name, {})
-
-
 class Remembering:
-    """Encodes texts piece by piece, each distinct piece once while it is remembered.
+    """Encodes texts piece by piece, each distinct piece once while it is remembered."""
 
-    ``name`` tells the pieces of different tokenizers apart in the worker's memory.
-    """
-
-    def __init__(
-        self, name: str, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]
-    ):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]):
         self.split, self.encode = split, encode
-        self.known = worker_memory(name)
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
@@ -159,6 +143,13 @@ class Remembering:
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most :data:`BATCH_ROWS`."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def encode_bpe(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Encode every text with a byte-level BPE rank file, without special tokens.
 
@@ -168,9 +159,8 @@ def encode_bpe(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = hashlib.sha256(ranks).hexdigest()
-        encoder = Remembering(name, regex.compile(SPLIT).findall, MergeReplay(parse_ranks(ranks)))
-        for batch in batches:
+        encoder = Remembering(regex.compile(SPLIT).findall, MergeReplay(parse_ranks(ranks)))
+        for batch in small_batches(batches):
             texts = (text.as_py() or "" for text in batch.column(batch.num_columns - 1))
             ids = pa.array(encoder(texts), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], ids_col])
@@ -186,7 +176,7 @@ def decode_bpe(encoded: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
-        for batch in batches:
+        for batch in small_batches(batches):
             lists = (np.frombuffer(ids.as_py() or b"", "<u4").tolist() for ids in batch.column(batch.num_columns - 1))
             texts = pa.array((b"".join(map(tokens.__getitem__, ids)) for ids in lists), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*batch.schema.names[:-1], bytes_col])
