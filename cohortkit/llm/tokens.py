@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: Words are merged in pieces: contractions, letters, numbers, other marks, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once, and distinct pieces that a task remembers (about 80 MB).
-SLICE_CHARS, REMEMBERED = 2_000_000, 400_000
+#: Characters encoded at once, and distinct pieces that a task remembers (about 120 MB).
+SLICE_CHARS, REMEMBERED = 2_000_000, 600_000
 #: Documents that leave a task in one batch.
 BATCH_ROWS = 1000
 
@@ -61,7 +61,8 @@ class MergeReplay:
             return []
         text = "\0".join(pieces).encode()
         raw = np.frombuffer(text, np.uint8)
-        lengths = np.array([len(piece.encode()) for piece in pieces])
+        encoded = [piece.encode() for piece in pieces]
+        lengths = np.array([len(piece) for piece in encoded])
         stops = np.cumsum(lengths + 1) - 1
         first = self.single[raw]
         first[stops[:-1]] = -1
@@ -71,10 +72,9 @@ class MergeReplay:
         groups = np.split(order, starts[1:])
         index = {rank: group.tolist() for rank, group in zip(ranks.tolist(), groups) if rank >= 0}
         ids = self._replay(first.tolist(), pair.tolist(), index)
-        for piece, start in zip(pieces, (stops - lengths).tolist()):
-            whole = self.ranks.get(piece.encode())
-            if whole is not None and ids[start] != whole:
-                ids[start : start + len(piece.encode())] = [whole] + [-1] * (len(piece.encode()) - 1)
+        for piece, start in zip(encoded, (stops - lengths).tolist()):
+            if piece in self.ranks and ids[start] != self.ranks[piece]:
+                ids[start : start + len(piece)] = [self.ranks[piece]] + [-1] * (len(piece) - 1)
         kept = np.array(ids)
         ends = np.cumsum(kept >= 0)[stops - 1].tolist()
         made = kept[kept >= 0].astype("<u4").tobytes()
@@ -175,7 +175,10 @@ def decode_bpe(encoded: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col
     """Add ``bytes_col``, the UTF-8 bytes that the ids of ``ids_col`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
+        found = parse_ranks(ranks)
+        tokens = [b""] * (max(found.values()) + 1)
+        for token, rank in found.items():
+            tokens[rank] = token
         for batch in small_batches(batches):
             lists = (np.frombuffer(ids.as_py() or b"", "<u4").tolist() for ids in batch.column(batch.num_columns - 1))
             texts = pa.array((b"".join(map(tokens.__getitem__, ids)) for ids in lists), pa.binary())
