@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at once, and distinct pieces that a task remembers (about 120 MB).
 SLICE_CHARS, REMEMBERED = 2_000_000, 600_000
+#: New pieces that are encoded together; their merge index takes about 1 KB each.
+TOGETHER = 25_000
 #: Documents that leave a task in one batch.
 BATCH_ROWS = 1000
 
@@ -139,7 +141,8 @@ class Remembering:
         if len(known) > REMEMBERED:
             known.clear()
         new = list(set().union(*texts).difference(known))
-        known.update(zip(new, self.encode(new)))
+        for at in range(0, len(new), TOGETHER):
+            known.update(zip(new[at : at + TOGETHER], self.encode(new[at : at + TOGETHER])))
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
 
