@@ -118,11 +118,10 @@ def score_table_load(
     existing = _try_read(spark, table_path)
     if existing is not None:
         # batch_day follows from file; joining on it too lets the scan prune partitions.
-        incoming = incoming.join(
-            existing.select("batch_day", "file", "line_no"),
-            ["batch_day", "file", "line_no"],
-            "left_anti",
-        )
+        # It is null where a path names no day, and null days must match too.
+        known = existing.select("batch_day", "file", "line_no").alias("known")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("batch_day", "file", "line_no")]
+        incoming = incoming.alias("new").join(known, same, "left_anti")
         incoming = materialize(incoming, "score-load-new")
     incoming.write.mode("append").partitionBy("batch_day").parquet(table_path)
     bad = invalid_score_lines(lines)

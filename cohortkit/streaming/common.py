@@ -12,12 +12,16 @@ from cohortkit.sources.tables import read_table
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Table ``name`` of ``data_dir`` as a stream of its Parquet files."""
+    """Table ``name`` of ``data_dir`` as a stream of its Parquet files.
+
+    The table may be one file or a folder of part files. The braces make the path a pattern, which
+    file streams accept for both.
+    """
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:

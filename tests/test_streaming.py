@@ -48,3 +48,15 @@ def test_online_centers_absorb_every_valid_point(spark, sf_small, out_dir):
     for r in rows:
         got[r.dataset] = got.get(r.dataset, 0) + r.n
     assert got == per_ds
+
+
+def test_tables_stored_as_folders_stream_whole(spark, sf_small, tmp_path):
+    for table in ("score_lines", "person_lines", "address_lines"):
+        lines = spark.read.parquet(f"{sf_small}/{table}.parquet")
+        lines.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert rows_of(SS.team_mean_stream(spark, str(tmp_path)).collect()) == rows_of(
+        SS.team_mean_stream(spark, sf_small).collect()
+    )
+    assert rows_of(SP.person_join_stream(spark, str(tmp_path)).collect()) == rows_of(
+        SP.person_join_stream(spark, sf_small).collect()
+    )
