@@ -445,7 +445,9 @@ def lloyd(
     spark = points.sparkSession
     base = folder or fresh_path(spark, "kmeans")
     small, large = KMeansRuns(spark, f"{base}/small"), KMeansRuns(spark, f"{base}/large")
-    if not small.commits() and not large.commits():
+    if small.commits():  # these runs are finished; only the others may be left
+        seeds = seeds.join(small.rounds().select("run").distinct(), "run", "left_anti")
+    elif not large.commits():
         sizes = points.groupBy("dataset").agg(F.count("*").alias("n_points"))
         dims = seeds.groupBy("run").agg(F.max(F.size("center")).alias("dim"))
         sized = seeds.join(sizes, "dataset", "left").join(dims, "run").fillna(0, subset=["n_points"])

@@ -94,11 +94,12 @@ def _as_runs(seeds: DataFrame) -> DataFrame:
 
 
 def _publish_final(final: DataFrame, out: str) -> DataFrame:
+    """Write the final centers, unless an earlier call with the same committed rounds did."""
     result = final.select(
         "dataset", "cluster_id", "center", "n", F.col("iterations").cast("int").alias("iterations"),
         "converged",
     )
-    write_centers(result, f"{out}/centers")
+    write_centers(result, f"{out}/centers", mode="ignore")
     return result
 
 
@@ -214,10 +215,12 @@ def kmeans_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Restart clustering from each saved center file and iterate to convergence.
 
     Rounds are committed under ``<out>/runs``; calling again with the same ``out_dir`` resumes
-    after the last committed round. Final centers go to ``<out>/centers``.
+    after the last committed round. Final centers go to ``<out>/centers``, datasets whose point
+    files can't be clustered to ``<out>/skipped``.
     """
     out = job_dir(spark, out_dir, "kmeans_resume")
     t = PointTables(spark, data_dir)
+    t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
     centers = _as_runs(_saved_centers(spark, data_dir, t))
     runs = km.lloyd(t.points, centers, max_iter=MAX_ITER, folder=f"{out}/runs")
     return _publish_final(runs.final(), out)
@@ -230,7 +233,7 @@ def _first_k_runs(
     spark: SparkSession, data_dir: str, out: str, tol: float = 0.0
 ) -> tuple[PointTables, km.KMeansResult]:
     t = PointTables(spark, data_dir)
-    t.skipped().write.mode("errorifexists").parquet(f"{out}/skipped")
+    t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
     seeds = _as_runs(km.seed_first_k(t.points, t.wants()))
     return t, km.lloyd(t.points, seeds, tol=tol, max_iter=MAX_ITER, folder=f"{out}/runs")
 

@@ -74,7 +74,9 @@ def write_template(df: DataFrame, path: str, template: str, cols: list[str]) ->
     write_lines(df, path, F.format_string(template, *[not_null_text(c, c) for c in cols]))
 
 
-def write_centers(centers: DataFrame, path: str, flag: str | None = None) -> None:
+def write_centers(
+    centers: DataFrame, path: str, flag: str | None = None, mode: str = "errorifexists"
+) -> None:
     """Write each dataset's centers as comma-separated lines, one per cluster in cluster order.
 
     One folder per dataset (``<path>/dataset=<name>``), readable back as a center file. With
@@ -88,7 +90,7 @@ def write_centers(centers: DataFrame, path: str, flag: str | None = None) -> Non
         .repartition("dataset")
         .sortWithinPartitions("dataset", "cluster_id")
         .select("dataset", "value")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("dataset")
         .text(path)
     )

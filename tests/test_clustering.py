@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import kmeans as km
 from cohortkit.plans import clustering as C
 from tests import plain_kmeans as ref
-from tests.conftest import assert_matches_sql, duck
+from tests.conftest import assert_matches_sql, duck, rows_of
 
 
 def write_points(spark, folder, files, centers=None):
@@ -256,3 +256,9 @@ def test_best_of_restarts_and_sampled_cover_all_points(spark, tiny, tmp_path):
         rows = [r for r in sampled if r.dataset == ds]
         assert sum(r.n for r in rows) == n_valid
         assert sum(r.n_sample for r in rows) <= n_valid
+
+
+@pytest.mark.parametrize("job", [C.kmeans_first_seeds, C.kmeans_resume])
+def test_a_repeated_call_returns_the_same_rows(spark, sf_small, out_dir, job):
+    first = rows_of(job(spark, sf_small, out_dir).collect())
+    assert first and rows_of(job(spark, sf_small, out_dir).collect()) == first
