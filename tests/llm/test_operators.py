@@ -171,3 +171,13 @@ def test_jobs_run_over_tables(spark, data_root, table):
     n = spark.read.parquet(f"{data_root}/{table}/documents.parquet").count()
     assert jobs.document_copies(spark, f"{data_root}/{table}").count() == n
     assert jobs.document_quality(spark, f"{data_root}/{table}").where("n_words is null").count() == 0
+
+
+def test_empty_tables(spark):
+    nothing = spark.createDataFrame([(1, None)], "id long, v array<float>")
+    assert vectors.linked_vectors(nothing, "id", "v").first().kept
+    assert vectors.linked_vectors(nothing.limit(0), "id", "v").count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, bad boolean")
+    assert urls.judge_urls(pages, [("listed.org/", "allow")]).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.conversation_digests(turns).count() == 0
