@@ -40,10 +40,6 @@ def sq_dist_sql(a: str, b: str) -> str:
     return f"aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (acc, v) -> acc + v)"
 
 
-def sq_dist(a: str, b: str) -> Column:
-    return F.expr(sq_dist_sql(_q(a), _q(b)))
-
-
 def nearest(features: str, centers: str) -> Column:
     """The nearest of ``centers`` (array of struct<cluster_id, center, ...>) to ``features``.
 

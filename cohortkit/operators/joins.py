@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from cohortkit.functions.text import field, n_tokens, tokens
 
 
-def filter_arity(lines: DataFrame, n: int, line: str = "line") -> DataFrame:
-    """Lines with exactly ``n`` space-separated fields (after dropping trailing spaces)."""
-    return lines.filter(n_tokens(line) == n).withColumn("fields", tokens(line))
-
-
 def route_by_arity(lines: DataFrame, line: str = "line") -> DataFrame:
     """Tag lines of a mixed input by field count.
 

@@ -1,40 +1,43 @@
 """Lloyd's k-means over many independent runs at once.
 
 A *run* is one clustering: a ``run`` id, the ``dataset`` whose points it clusters, and its
-centers (``cluster_id`` 0..k-1). Every round of every active run is one pass over the points:
-each point meets the center arrays of its dataset's runs (a broadcast of a checked size),
-picks the nearest center (least squared distance, ties to the lowest cluster_id), and the new
-centers come from a partial (map-side) sum per cluster, so only k small rows per run cross a
-shuffle. A center with no points keeps its position. A run stops after the first round in
-which no center moved by more than ``tol`` (that round counts) or after ``max_iter`` rounds.
-
-Each round's centers are written under the run folder and then committed, so the plan never
-grows, a lost executor only repeats part of one round, and a stopped job resumes after its
-last committed round.
+centers (``cluster_id`` 0..k-1). Every round of every active run is one pass over the points,
+which stay where they are: each task gets the centers by broadcast, finds every point's nearest
+center (least squared distance, ties to the lowest cluster_id), and returns one partial sum per
+cluster. Only those sums cross a shuffle. A center with no points keeps its position. A run stops
+after the first round in which no center moved by more than ``tol`` (that round counts) or after
+``max_iter`` rounds.
+
+Runs of every size take these rounds. Sums of doubles depend on the order in which partitions
+merge, so a cluster whose members are those of the round before keeps its center bit for bit, and
+a run stops after the same round however its points are split.
+
+Rounds are committed to the run folder every few rounds, so a stopped job resumes after its last
+committed round, and a lost executor repeats part of one round.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable, Iterator
 
-
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import unit_hash
 from cohortkit.functions.vectors import moved_sql, nearest
-from cohortkit.operators.lloyd_task import lloyd_in_task
 from cohortkit.sources.storage import fresh_path, materialize
 
-# Largest number of center coordinates (summed over runs) shipped to every task by broadcast.
+# Center coordinates (summed over runs) shipped to every task by broadcast at a time.
 MAX_BROADCAST_COORDS = 4_000_000
-# Rounds kept in memory between two commits of the loop state to the work folder.
-COMMIT_EVERY = 5
-# Runs whose points hold at most this many coordinates (16 MB of doubles) iterate inside one
-# task each; larger runs iterate with one distributed pass over their points per round.
-LOCAL_MAX_COORDS = 2_000_000
-# Distance entries (points x centers x dimensions) one task computes at a time, to bound memory.
-LOCAL_BLOCK = 4_194_304
+# Rounds between two commits of the loop state to the run folder.
+ROUNDS_PER_COMMIT = 10
+# Distances one task holds at a time.
+DISTANCE_BLOCK = 4_194_304
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def first_k_per_group(
 ) -> DataFrame:
     """The ``k`` rows with the smallest ``order`` in each group, numbered 0..k-1 as ``rank``.
 
-    ``rows`` has ``dataset`` and ``order`` (unique within a dataset); ``wants`` has one row per
+    ``rows`` has ``dataset``, ``line_no`` (which breaks ties) and ``order``; ``wants`` has one row per
     dataset with ``k`` and ``n`` (its row count, at least ``k``). Instead of sorting a whole
     dataset in one task, each pass keeps the rows whose ``order`` is at most a per-dataset
     bound (a narrow filter) and ranks only those; datasets that got fewer than ``k`` rows
@@ -79,7 +82,7 @@ def first_k_per_group(
         have = cand.groupBy("dataset").agg(F.count("*").alias("got"))
         status = pending.join(have, "dataset", "left").fillna(0, subset=["got"])
         done = status.filter((F.col("got") >= F.col("k")) | (F.col("got") >= F.col("n")))
-        w = Window.partitionBy("dataset").orderBy(order)
+        w = Window.partitionBy("dataset").orderBy(order, "line_no")
         ranked = cand.join(done.select("dataset"), "dataset", "left_semi").withColumn(
             "rank", (F.row_number().over(w) - 1).cast("int")
         )
@@ -109,6 +112,15 @@ def seed_first_k(points: DataFrame, wants: DataFrame) -> DataFrame:
     )
 
 
+def random_k(points: DataFrame, wants: DataFrame, seed: int = 0) -> DataFrame:
+    """The ``k`` points of each dataset with the smallest pseudo-random draw ``u``, ranked by it."""
+    keyed = points.select(
+        "dataset", "line_no", "features", unit_hash("dataset", "line_no", seed=seed).alias("u")
+    )
+    bound = F.least(F.lit(1.0), (F.col("k") * 2 + 16) / F.col("n"))
+    return first_k_per_group(keyed, wants, "u", bound, grow=2.0)
+
+
 def seed_random_k(points: DataFrame, wants: DataFrame, seed: int = 0) -> DataFrame:
     """``k`` distinct valid points per dataset, drawn uniformly without replacement.
 
@@ -116,12 +128,7 @@ def seed_random_k(points: DataFrame, wants: DataFrame, seed: int = 0) -> DataFra
     ``k`` smallest keys are the draw, in draw order. Every k-subset is equally likely, and the
     draw does not depend on how the input is split.
     """
-    keyed = points.select(
-        "dataset", "line_no", "features", unit_hash("dataset", "line_no", seed=seed).alias("u")
-    )
-    bound = F.least(F.lit(1.0), (F.col("k") * 2 + 16) / F.col("n"))
-    picked = first_k_per_group(keyed, wants, "u", bound, grow=2.0)
-    return picked.select(
+    return random_k(points, wants, seed).select(
         "dataset", F.col("rank").alias("cluster_id"), "line_no", F.col("features").alias("center")
     )
 
@@ -169,51 +176,6 @@ def assign(points: DataFrame, centers: DataFrame, n_coords: int) -> DataFrame:
     )
 
 
-def lloyd_round(
-    points: DataFrame, state: DataFrame, n_coords: int, max_dim: int, tol: float = 0.0
-) -> DataFrame:
-    """One round for every run of ``state``; returns the next state.
-
-    ``state`` has one row per run: ``run, dataset, centers`` (array of struct<cluster_id,
-    center, ...>). Each point adds itself to its nearest center's sums; each old center adds
-    one weightless row, so a center without points keeps its position without an outer join.
-    The result has one row per run: ``run, dataset, centers`` (struct<cluster_id, center, n,
-    changed>, by cluster_id) and ``_any`` (1 when some center moved).
-    """
-    assigned = attach_centers(points, state, n_coords).select(
-        "run",
-        "dataset",
-        F.coalesce(nearest("features", "centers")["cluster_id"], F.lit(-1)).alias("cluster_id"),
-        F.lit(1).alias("w"),
-        "features",
-    )
-    old = state.selectExpr(
-        "run", "dataset", "inline(transform(centers, c -> named_struct("
-        "'cluster_id', c.cluster_id, 'w', 0, 'features', c.center)))"
-    )
-    sums = assigned.unionByName(old).groupBy("run", "dataset", "cluster_id").agg(
-        F.expr("cast(sum(w) as bigint)").alias("n"),
-        F.expr(
-            "array(" + ", ".join(f"sum(if(w = 1, get(features, {i}), null))" for i in range(max_dim)) + ")"
-        ).alias("sums"),
-        F.expr(
-            "array(" + ", ".join(f"max(if(w = 0, get(features, {i}), null))" for i in range(max_dim)) + ")"
-        ).alias("old"),
-        F.expr("max(if(w = 0, size(features), null))").alias("d"),
-    )
-    new_center = "if(n > 0, transform(slice(sums, 1, d), v -> v / n), slice(old, 1, d))"
-    changed = f"n > 0 AND {moved_sql(new_center, 'slice(old, 1, d)', tol)}"
-    clusters = sums.selectExpr(
-        "run",
-        "dataset",
-        f"named_struct('cluster_id', cluster_id, 'center', {new_center}, 'n', n, 'changed', {changed}) AS c",
-    )
-    return clusters.groupBy("run", "dataset").agg(
-        F.expr("array_sort(collect_list(c))").alias("centers"),
-        F.expr("max(cast(c.changed as int))").alias("_any"),
-    )
-
-
 def cluster_means(assigned: DataFrame) -> DataFrame:
     """Coordinate-wise mean of the points assigned to each cluster: ``run, cluster_id, center, n``.
 
@@ -252,179 +214,137 @@ def any_changed(changes: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- the loop
 
-CLUSTER_TYPE = "struct<cluster_id:int,center:array<double>,n:bigint,changed:boolean>"
-
-
-def _coords(centers: F.Column) -> F.Column:
-    return F.aggregate(centers, F.lit(0).cast("bigint"), lambda acc, c: acc + F.size(c["center"]))
+STATE_SCHEMA = (
+    "run string, dataset string, round int, cluster_id int, center array<double>, n bigint, "
+    "members bigint, changed boolean, done boolean, converged boolean"
+)
 
 
 class KMeansRuns:
     """Committed rounds of a set of k-means runs under one folder.
 
-    Each committed round holds one row per run still active in it: ``run, dataset, centers,
-    done, converged``. ``rounds()`` flattens them to one row per (run, round, cluster_id), with
-    round 0 the seeds; ``final()`` gives each run's last round with ``iterations``.
+    A round has one row per cluster of every run still active in it (``STATE_SCHEMA``). A commit
+    names a table that holds some consecutive rounds of one block of runs; a table that no commit
+    names, left by a stopped job, is never read. Block -1 holds round 0, the seeds of all runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def commits(self) -> list[tuple[int, str]]:
-        """Committed ``(round, attempt)`` pairs, oldest first (at most one per round)."""
+    def commits(self) -> list[Row]:
+        """``block, round, path`` of every commit, oldest first; ``round`` is its last round."""
         try:
-            rows = self.spark.read.parquet(f"{self.folder}/commits").collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return sorted(self.spark.read.parquet(f"{self.folder}/commits").collect())
+        except AnalysisException as exc:  # no commit yet
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        return sorted((r["round"], r["attempt"]) for r in rows)
 
-    def _path(self, round_no: int, attempt: str) -> str:
-        return f"{self.folder}/rounds/round={round_no}/attempt={attempt}"
-
-    def state(self, round_no: int, attempt: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(round_no, attempt))
-
-    def commit(self, states: list[tuple[int, DataFrame]]) -> DataFrame:
-        """Write the states of some finished rounds in one job, then record them.
-
-        Returns the last of them as written. A write that fails before it is recorded is
-        never read, so a restart simply redoes those rounds.
-        """
-        attempt = "a" + uuid.uuid4().hex[:12]
-        cols = ["run", "dataset", "centers", "done", "converged"]
-        parts = [
-            st.select(*cols, F.lit(r).cast("int").alias("round"), F.lit(attempt).alias("attempt"))
-            for r, st in states
-        ]
-        batch = parts[0]
-        for part in parts[1:]:
-            batch = batch.unionByName(part)
-        batch.write.mode("append").partitionBy("round", "attempt").parquet(f"{self.folder}/rounds")
-        rounds = ", ".join(str(int(r)) for r, _ in states)
-        marker = self.spark.range(1).selectExpr(
-            f"explode(array({rounds})) AS round", f"'{attempt}' AS attempt"
-        )
-        marker.write.mode("append").parquet(f"{self.folder}/commits")
-        return self.state(states[-1][0], attempt)
-
-    def commit_frame(self, states: DataFrame) -> None:
-        """Write many rounds at once (``states`` has a ``round`` column), then record them.
-
-        The rounds go to one attempt folder with ``round`` as an ordinary column, so a run's
-        whole history costs a few files instead of one per round.
-        """
-        attempt = "a" + uuid.uuid4().hex[:12]
-        path = f"{self.folder}/rounds/attempt={attempt}"
-        states.select("run", "dataset", "centers", "done", "converged", "round").write.mode(
-            "errorifexists"
-        ).parquet(path)
-        marker = self.spark.read.parquet(path).select("round").distinct().select(
-            F.col("round").cast("int").alias("round"), F.lit(attempt).alias("attempt")
+    def commit(self, block: int, last_round: int, states: DataFrame) -> None:
+        path = f"{self.folder}/rounds/{uuid.uuid4().hex}"
+        states.write.parquet(path)
+        marker = self.spark.createDataFrame(
+            [(block, last_round, path)], "block int, round int, path string"
         )
         marker.coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
 
+    def last(self, block: int) -> DataFrame | None:
+        """The last committed round of a block of runs."""
+        found = [c for c in self.commits() if c["block"] == block]
+        if not found:
+            return None
+        table = self.spark.read.schema(STATE_SCHEMA).parquet(found[-1]["path"])
+        return table.filter(F.col("round") == found[-1]["round"])
+
     def _states(self) -> DataFrame:
-        committed = [f"{r}/{a}" for r, a in self.commits()]
-        states = self.spark.read.option("basePath", f"{self.folder}/rounds").parquet(
-            f"{self.folder}/rounds"
-        )
-        key = F.concat_ws("/", F.col("round").cast("string"), F.col("attempt").cast("string"))
-        return states.filter(key.isin(committed)).withColumn("round", F.col("round").cast("int"))
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*[c["path"] for c in self.commits()])
 
     def rounds(self) -> DataFrame:
-        states = self._states()
-        return states.select("run", "dataset", "round", F.explode("centers").alias("c")).select(
-            "run", "dataset", "round", "c.cluster_id", "c.center", "c.n", "c.changed"
-        )
+        """Every round, the seeds included: ``run, dataset, round, cluster_id, center, n, changed``."""
+        return self._states().select("run", "dataset", "round", "cluster_id", "center", "n", "changed")
 
     def final(self) -> DataFrame:
-        states = self._states()
-        last = states.groupBy("run").agg(F.max("round").alias("round"))
-        runs = states.join(last, ["run", "round"])
-        return runs.select(
-            "run", "dataset", "round", "converged", F.explode("centers").alias("c")
-        ).select(
-            "run",
-            "dataset",
-            "c.cluster_id",
-            "c.center",
-            "c.n",
-            F.col("round").alias("iterations"),
-            "converged",
+        """Each run's last round, with its number as ``iterations``."""
+        return self._states().filter("done").select(
+            "run", "dataset", "cluster_id", "center", "n", F.col("round").alias("iterations"), "converged"
         )
 
 
-def seed_state(seeds: DataFrame, done: bool = False) -> DataFrame:
-    """Round-0 state from seed rows ``run, dataset, cluster_id, center``."""
-    c = F.struct(
-        F.col("cluster_id").cast("int").alias("cluster_id"),
-        F.col("center"),
-        F.lit(None).cast("bigint").alias("n"),
-        F.lit(None).cast("boolean").alias("changed"),
-    )
-    return seeds.groupBy("run", "dataset").agg(F.array_sort(F.collect_list(c)).alias("centers")).select(
-        "run", "dataset", "centers", F.lit(done).alias("done"), F.lit(False).alias("converged")
-    )
-
-
-ROUND_SCHEMA = (
-    "run string, dataset string, round int, cluster_id int, center array<double>, n bigint, "
-    "changed boolean, done boolean, converged boolean"
-)
-
-
-def _rounds_in_tasks(points: DataFrame, seeds: DataFrame, tol: float, max_iter: int) -> DataFrame:
-    """Per-round states of small runs, each run iterated inside one task."""
-    runs = seeds.select(F.col("run").alias("_run"), F.col("dataset").alias("_dataset")).distinct()
-    by_run = points.join(runs, points["dataset"] == runs["_dataset"]).select(
-        F.col("_run").alias("run"), "dataset", "line_no", "features"
-    )
-    rows = (
-        by_run.groupBy("run")
-        .cogroup(seeds.select("run", "dataset", "cluster_id", "center").groupBy("run"))
-        .applyInPandas(lambda p, s: lloyd_in_task(p, s, tol, max_iter, LOCAL_BLOCK), ROUND_SCHEMA)
-    )
-    c = F.struct("cluster_id", "center", "n", "changed")
-    return rows.groupBy("run", "dataset", "round").agg(
-        F.array_sort(F.collect_list(c)).alias("centers"),
-        F.max(F.col("done").cast("int")).cast("boolean").alias("done"),
-        F.max(F.col("converged").cast("int")).cast("boolean").alias("converged"),
-    )
-
-
-ROUNDS_SCHEMA = (
-    "run string, dataset string, round int, cluster_id int, center array<double>, n bigint, "
-    "changed boolean"
-)
-FINAL_SCHEMA = (
-    "run string, dataset string, cluster_id int, center array<double>, n bigint, "
-    "iterations int, converged boolean"
-)
-
+class _Run:
+    """The current centers of one active run, on the driver."""
+
+    def __init__(self, rows: list[Row]):
+        rows = sorted(rows, key=lambda r: r["cluster_id"])
+        self.run, self.dataset = rows[0]["run"], rows[0]["dataset"]
+        self.ids = [r["cluster_id"] for r in rows]
+        self.centers = np.array([r["center"] for r in rows], dtype="float64")
+        # Before the first round no cluster has members; -1 equals no count.
+        self.n = np.array([-1 if r["n"] is None else r["n"] for r in rows], dtype="int64")
+        self.members = np.array([r["members"] or 0 for r in rows], dtype="int64")
+
+    def advance(self, sums: dict[int, Row], round_no: int, tol: float, max_iter: int) -> tuple[list[tuple], bool]:
+        """Move the centers by the round's sums; returns the round's state rows and whether it was the last."""
+        n, members = np.zeros_like(self.n), np.zeros_like(self.members)
+        new = self.centers.copy()
+        for i, row in sums.items():
+            n[i], members[i] = row["n"], row["members"]
+            if (n[i], members[i]) != (self.n[i], self.members[i]):
+                new[i] = [row[f"s{d}"] / row["n"] for d in range(new.shape[1])]
+        changed = (np.abs(new - self.centers) > tol).any(axis=1)
+        self.centers, self.n, self.members = new, n, members
+        converged = not changed.any()
+        done = bool(converged or round_no >= max_iter)
+        rows = [
+            (self.run, self.dataset, round_no, self.ids[i], new[i].tolist(), int(n[i]), int(members[i]),
+             bool(changed[i]), done, bool(converged))
+            for i in range(len(self.ids))
+        ]
+        return rows, done
 
-class KMeansResult:
-    """The committed rounds of all runs of one clustering job (small and large runs)."""
 
-    def __init__(self, spark: SparkSession, parts: list[KMeansRuns]):
-        self.spark = spark
-        self.parts = [p for p in parts if p.commits()]
+def _partial_sums(models, max_dim: int, block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's share of one round: per run and center, the count and sums of its nearest points.
 
-    def _union(self, frames: list[DataFrame], schema: str) -> DataFrame:
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def rounds(self) -> DataFrame:
-        return self._union([p.rounds() for p in self.parts], ROUNDS_SCHEMA)
+    ``models`` is a broadcast of ``{dataset: [(run number, centers)]}``.
+    """
 
-    def final(self) -> DataFrame:
-        return self._union([p.final() for p in self.parts], FINAL_SCHEMA)
+    def sums_of(batches):
+        totals = {}
+        for batch in batches:
+            names = batch.column("dataset").dictionary_encode()
+            codes = names.indices.to_numpy()
+            order = np.argsort(codes, kind="stable")
+            edges = np.searchsorted(codes[order], np.arange(len(names.dictionary) + 1))
+            for code, dataset in enumerate(names.dictionary.to_pylist()):
+                rows = pa.array(order[edges[code] : edges[code + 1]])
+                marks = batch.column("mark").take(rows).to_numpy()
+                points = batch.column("features").take(rows).flatten().to_numpy().reshape(len(rows), -1)
+                for run, centers in models.value.get(dataset, []):
+                    k, dim = centers.shape
+                    if run not in totals:
+                        totals[run] = np.zeros((2, k), dtype="int64"), np.zeros((k, dim))
+                    counts, sums = totals[run]
+                    step = max(1, block // k)
+                    for lo in range(0, len(points), step):
+                        part = points[lo : lo + step]
+                        dist = np.zeros((len(part), k))
+                        for i in range(dim):
+                            dist += np.subtract.outer(part[:, i], centers[:, i]) ** 2
+                        best = dist.argmin(axis=1)
+                        counts[0] += np.bincount(best, minlength=k)
+                        np.add.at(counts[1], best, marks[lo : lo + step])
+                        for i in range(dim):
+                            sums[:, i] += np.bincount(best, weights=part[:, i], minlength=k)
+        for run, (counts, sums) in totals.items():
+            k, dim = sums.shape
+            columns = {"run": np.full(k, run, dtype="int32"), "i": np.arange(k, dtype="int32"),
+                       "n": counts[0], "members": counts[1]}
+            for i in range(max_dim):
+                columns[f"s{i}"] = sums[:, i] if i < dim else np.zeros(k)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return sums_of
 
 
 def lloyd(
@@ -433,89 +353,82 @@ def lloyd(
     tol: float = 0.0,
     max_iter: int = 100,
     folder: str | None = None,
-    local_max_coords: int = LOCAL_MAX_COORDS,
-) -> KMeansResult:
+    rounds_per_commit: int = ROUNDS_PER_COMMIT,
+) -> KMeansRuns:
     """Run every run of ``seeds`` (``run, dataset, cluster_id, center``) to convergence.
 
-    ``points`` has ``dataset, line_no, features``. A run whose points hold at most
-    ``local_max_coords`` coordinates iterates inside one task (many such runs in parallel);
-    larger runs iterate with one distributed pass per round. Rounds are committed under
-    ``folder``; when it already holds committed rounds, the job resumes after them.
+    ``points`` has ``dataset, line_no, features``. Runs advance together in blocks whose centers
+    stay near ``MAX_BROADCAST_COORDS`` coordinates, one pass over the points per round; the centers
+    of one run have to fit into a task. Rounds are committed under ``folder``; when it already
+    holds committed rounds, ``seeds`` are not read again and the unfinished runs go on after them.
     """
     spark = points.sparkSession
-    base = folder or fresh_path(spark, "kmeans")
-    small, large = KMeansRuns(spark, f"{base}/small"), KMeansRuns(spark, f"{base}/large")
-    if small.commits():  # these runs are finished; only the others may be left
-        seeds = seeds.join(small.rounds().select("run").distinct(), "run", "left_anti")
-    elif not large.commits():
-        sizes = points.groupBy("dataset").agg(F.count("*").alias("n_points"))
-        dims = seeds.groupBy("run").agg(F.max(F.size("center")).alias("dim"))
-        sized = seeds.join(sizes, "dataset", "left").join(dims, "run").fillna(0, subset=["n_points"])
-        sized = materialize(sized, "kmeans-seeds")
-        is_small = F.col("n_points") * F.col("dim") <= F.lit(local_max_coords)
-        small_seeds = sized.filter(is_small).drop("n_points", "dim")
-        if small_seeds.limit(1).count():
-            small.commit_frame(_rounds_in_tasks(points, small_seeds, tol, max_iter))
-        seeds = sized.filter(~is_small).drop("n_points", "dim")
-    _lloyd_distributed(points, seeds, large, tol, max_iter)
-    return KMeansResult(spark, [small, large])
-
-
-def _lloyd_distributed(
-    points: DataFrame, seeds: DataFrame, runs: KMeansRuns, tol: float, max_iter: int
-) -> None:
-    spark = points.sparkSession
-    commits = runs.commits()
-    if commits:
-        last_round, attempt = commits[-1]
-        state = runs.state(last_round, attempt)
-    else:
-        if not seeds.limit(1).count():
-            return
-        last_round = 0
-        state = runs.commit([(0, seed_state(seeds, done=max_iter <= 0))])
-    sizes = state.filter(~F.col("done")).agg(
-        F.coalesce(F.sum(_coords(F.col("centers"))), F.lit(0)).alias("coords"),
-        F.coalesce(
-            F.max(F.array_max(F.transform("centers", lambda c: F.size(c["center"])))), F.lit(0)
-        ).alias("max_dim"),
-    ).first()
-    n_coords, max_dim = int(sizes["coords"]), int(sizes["max_dim"])
-    if n_coords == 0:
-        return
-    active = state.filter(~F.col("done"))
-    # The active runs passed the broadcast size check, so their dataset names are small too;
-    # a broadcast semi-join keeps the points where they are instead of hashing them by
-    # dataset, which would put a dominant dataset into one task.
-    wanted = F.broadcast(active.select("dataset").distinct())
-    pts = points.join(wanted, "dataset", "left_semi").select("dataset", "line_no", "features")
-    pts = materialize(spread(pts), "kmeans-points").cache()
-    pending: list[tuple[int, DataFrame]] = []
+    runs = KMeansRuns(spark, folder or fresh_path(spark, "kmeans"))
+    if not runs.commits():
+        nothing = {"round": "0", "n": "cast(null as bigint)", "members": "cast(null as bigint)",
+                   "changed": "cast(null as boolean)", "done": str(max_iter <= 0), "converged": "false"}
+        first = seeds.withColumns({name: F.expr(value) for name, value in nothing.items()})
+        runs.commit(-1, 0, first.to(spark.createDataFrame([], STATE_SCHEMA).schema))
+    start = runs.last(-1)
+    size = start.agg(F.sum(F.size("center")).alias("coords"), F.max(F.size("center")).alias("dim")).first()
+    blocks = math.ceil((size["coords"] or 0) / MAX_BROADCAST_COORDS)
+    # 40 bits of hash leave room to sum the members of very large clusters.
+    marked = points.select(
+        "dataset", "features", F.shiftright(F.xxhash64("dataset", "line_no"), 24).alias("mark")
+    )
+    pts = None
     try:
-        for round_no in range(last_round + 1, max_iter + 1):
-            new = lloyd_round(pts, active, n_coords, max_dim, tol)
-            done = (F.col("_any") == 0) | F.lit(round_no >= max_iter)
-            new = new.select(
-                "run", "dataset", "centers", done.alias("done"), (F.col("_any") == 0).alias("converged")
-            ).cache()
-            pending.append((round_no, new))
-            still = new.filter(~F.col("done"))
-            n_coords = int(still.agg(F.coalesce(F.sum(_coords(F.col("centers"))), F.lit(0))).first()[0])
-            if n_coords == 0 or len(pending) >= COMMIT_EVERY:
-                committed = runs.commit(pending)
-                for _, st in pending:
-                    st.unpersist()
-                pending = []
-                still = committed.filter(~F.col("done"))
-            if n_coords == 0:
-                break
-            active = still
-        if pending:
-            runs.commit(pending)
+        for block in range(blocks):
+            state = runs.last(block)
+            if state is None:
+                state = start.filter(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block)
+            left = state.filter(~F.col("done")).collect()
+            if left:
+                pts = pts or materialize(spread(marked), "kmeans-points").cache()
+                _run_block(pts, left, runs, block, size["dim"], tol, max_iter, rounds_per_commit)
     finally:
-        for _, st in pending:
-            st.unpersist()
-        pts.unpersist()
+        if pts:
+            pts.unpersist()
+    return runs
+
+
+def _run_block(
+    pts: DataFrame, rows: list[Row], runs: KMeansRuns, block: int, max_dim: int,
+    tol: float, max_iter: int, rounds_per_commit: int,
+) -> None:
+    """Iterate one block of runs from their last state until all are done."""
+    spark = pts.sparkSession
+    by_run: dict[str, list[Row]] = {}
+    for row in rows:
+        by_run.setdefault(row["run"], []).append(row)
+    active = [_Run(found) for found in by_run.values()]
+    coords = [f"s{i}" for i in range(max_dim)]
+    schema = "run int, i int, n bigint, members bigint, " + ", ".join(f"{c} double" for c in coords)
+    round_no, pending = rows[0]["round"], []
+    while active:
+        round_no += 1
+        by_dataset: dict[str, list[tuple[int, np.ndarray]]] = {}
+        for number, run in enumerate(active):
+            by_dataset.setdefault(run.dataset, []).append((number, run.centers))
+        models = spark.sparkContext.broadcast(by_dataset)
+        parts = pts.mapInArrow(_partial_sums(models, max_dim, DISTANCE_BLOCK), schema)
+        totals = parts.filter("n > 0").groupBy("run", "i").agg(
+            *[F.sum(c).alias(c) for c in ["n", "members", *coords]]
+        )
+        sums: list[dict[int, Row]] = [{} for _ in active]
+        for row in totals.collect():  # at most one row per center
+            sums[row["run"]][row["i"]] = row
+        models.destroy()
+        still = []
+        for run, found in zip(active, sums):
+            state, done = run.advance(found, round_no, tol, max_iter)
+            pending += state
+            if not done:
+                still.append(run)
+        active = still
+        if not active or round_no % rounds_per_commit == 0:
+            runs.commit(block, round_no, spark.createDataFrame(pending, STATE_SCHEMA))
+            pending = []
 
 
 def run_cost(points: DataFrame, centers: DataFrame) -> DataFrame:

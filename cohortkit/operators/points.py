@@ -65,53 +65,6 @@ def classify_point_lines(point_lines: DataFrame, dims: DataFrame) -> DataFrame:
     )
 
 
-def valid_points(point_lines: DataFrame) -> DataFrame:
-    """``dataset, line_no, features`` for every valid point line."""
-    classified = classify_point_lines(point_lines, point_dims(point_lines))
-    return classified.filter(F.col("kind") == "valid").select("dataset", "line_no", "features")
-
-
-def invalid_point_lines(point_lines: DataFrame) -> DataFrame:
-    """Nonempty point lines that are not valid points: ``dataset, line_no, line``."""
-    classified = classify_point_lines(point_lines, point_dims(point_lines))
-    return classified.filter(F.col("kind") == "bad").select("dataset", "line_no", "line")
-
-
-def point_file_stats(point_lines: DataFrame) -> DataFrame:
-    """One row per point file: header, dimension, line counts and whether it can be clustered."""
-    dims = point_dims(point_lines)
-    classified = classify_point_lines(point_lines, dims)
-    counts = classified.groupBy("dataset").agg(
-        F.sum((F.col("kind") == "valid").cast("long")).alias("n_valid"),
-        F.sum((F.col("kind") == "blank").cast("long")).alias("n_blank"),
-        F.sum((F.col("kind") == "bad").cast("long")).alias("n_bad"),
-    )
-    datasets = point_lines.select("dataset").distinct()
-    stats = (
-        datasets.join(headers(point_lines), "dataset", "left")
-        .join(dims, "dataset", "left")
-        .join(counts, "dataset", "left")
-        .fillna(0, subset=["n_valid", "n_blank", "n_bad"])
-    )
-    status = (
-        F.when(F.col("k").isNull(), F.lit("bad_header"))
-        .when(F.col("k") < 1, F.lit("k_invalid"))
-        .when(F.col("n_valid") < F.col("k"), F.lit("too_few_points"))
-        .otherwise(F.lit(STATUS_OK))
-    )
-    return stats.select(
-        "dataset",
-        "k",
-        "total",
-        "d",
-        "n_valid",
-        "n_blank",
-        "n_bad",
-        (F.col("total") == F.col("n_valid")).alias("total_matches"),
-        status.alias("status"),
-    )
-
-
 def parse_centers(center_lines: DataFrame) -> DataFrame:
     """Center lines: ``dataset, line_no, cluster_id, n_fields, parsed, center`` for nonempty lines.
 

@@ -88,6 +88,9 @@ class PointTables:
     def skipped(self) -> DataFrame:
         return self.stats.filter(F.col("status") != STATUS_OK).select("dataset", "status")
 
+    def bad_lines(self) -> DataFrame:
+        return self.classified.filter(F.col("kind") == "bad").select("dataset", "line_no", "line")
+
 
 def _as_runs(seeds: DataFrame) -> DataFrame:
     return seeds.select(F.col("dataset").alias("run"), "dataset", "cluster_id", "center")
@@ -121,9 +124,7 @@ def point_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     t = PointTables(spark, data_dir)
     t.stats.select("dataset", "k", "total").write.mode("errorifexists").parquet(f"{out}/headers")
     t.points.write.mode("errorifexists").parquet(f"{out}/points")
-    t.classified.filter(F.col("kind") == "bad").select("dataset", "line_no", "line").write.mode(
-        "errorifexists"
-    ).parquet(f"{out}/quarantine")
+    t.bad_lines().write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/points")
 
 
@@ -199,13 +200,10 @@ def kmeans_round(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = job_dir(spark, out_dir, "kmeans_round")
     t = PointTables(spark, data_dir)
     centers = _as_runs(_saved_centers(spark, data_dir, t))
-    max_dim = int(centers.agg(F.coalesce(F.max(F.size("center")), F.lit(0))).first()[0])
-    new = km.lloyd_round(t.points, km.seed_state(centers), _n_coords(centers), max_dim)
-    result = materialize(
-        new.select("dataset", (F.col("_any") == 1).alias("any_changed"), F.explode("centers").alias("c")).select(
-            "dataset", "c.cluster_id", "c.center", "c.n", "c.changed", "any_changed"
-        ),
-        "kmeans-round",
+    one = km.lloyd(t.points, centers, max_iter=1).rounds().filter("round = 1")
+    result = one.select(
+        "dataset", "cluster_id", "center", "n", "changed",
+        F.bool_or("changed").over(Window.partitionBy("run")).alias("any_changed"),
     )
     write_centers(result, f"{out}/centers", flag="changed")
     return result
@@ -231,7 +229,7 @@ def kmeans_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def _first_k_runs(
     spark: SparkSession, data_dir: str, out: str, tol: float = 0.0
-) -> tuple[PointTables, km.KMeansResult]:
+) -> tuple[PointTables, km.KMeansRuns]:
     t = PointTables(spark, data_dir)
     t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
     seeds = _as_runs(km.seed_first_k(t.points, t.wants()))
@@ -241,11 +239,13 @@ def _first_k_runs(
 def kmeans_first_seeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster every point file into its header's k groups, seeded with its first k points.
 
-    Skipped datasets go to ``<out>/skipped``, committed rounds to ``<out>/runs`` (a rerun with
-    the same ``out_dir`` resumes), final centers to ``<out>/centers``.
+    Skipped datasets go to ``<out>/skipped``, unreadable point lines to ``<out>/set_aside``,
+    committed rounds to ``<out>/runs`` (a rerun with the same ``out_dir`` resumes), final centers
+    to ``<out>/centers``.
     """
     out = job_dir(spark, out_dir, "kmeans_first_seeds")
-    _, runs = _first_k_runs(spark, data_dir, out)
+    t, runs = _first_k_runs(spark, data_dir, out)
+    t.bad_lines().write.mode("ignore").parquet(f"{out}/set_aside")
     return _publish_final(runs.final(), out)
 
 
@@ -377,7 +377,10 @@ def kmeans_all_points(spark: SparkSession, data_dir: str, out_dir: str | None =
         return spark.createDataFrame(
             [], "cluster_id int, center array<double>, n bigint, iterations int, converged boolean"
         )
-    pooled = two_d.select(F.lit("all").alias("dataset"), "line_no", "features")
+    # Line numbers repeat across files; the pooled points need one number each.
+    pooled = two_d.select(
+        F.lit("all").alias("dataset"), F.xxhash64("dataset", "line_no").alias("line_no"), "features"
+    )
     runs = km.lloyd(pooled, seeds, max_iter=MAX_ITER, folder=f"{out}/runs")
     final = runs.final()
     return final.select(
@@ -391,7 +394,7 @@ def kmeans_random_seeds(
     """Cluster every point file into its header's k groups from k randomly drawn points."""
     out = job_dir(spark, out_dir, "kmeans_random_seeds")
     t = PointTables(spark, data_dir)
-    t.skipped().write.mode("errorifexists").parquet(f"{out}/skipped")
+    t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
     seeds = _as_runs(km.seed_random_k(t.points, t.wants(), seed))
     runs = km.lloyd(t.points, seeds, max_iter=MAX_ITER, folder=f"{out}/runs")
     return _publish_final(runs.final(), out)
@@ -452,21 +455,22 @@ def kmeans_sampled(
     """Approximate first-k clustering from a random sample of each file's valid points.
 
     Each file keeps a reproducible Bernoulli sample of ``fraction`` of its points (at least
-    about ``min_points``, all of a small file); Lloyd's rounds run on the sample only, and one
-    final pass over all points gives each cluster's full size and the full-data cost.
+    about ``min_points``, never fewer than its k, all of a small file); Lloyd's rounds run on the
+    sample only, and one final pass over all points gives each cluster's full size and the
+    full-data cost.
     """
     out = job_dir(spark, out_dir, "kmeans_sampled")
     t = PointTables(spark, data_dir)
-    rate = t.wants().select(
-        "dataset", "k",
-        F.least(F.lit(1.0), F.greatest(F.lit(fraction), F.lit(float(min_points)) / F.col("n"))).alias("rate"),
-    )
-    sample = t.points.join(rate, "dataset").filter(
-        unit_hash("dataset", "line_no", seed=seed) < F.col("rate")
-    )
+    wants = t.wants()
+    draw = unit_hash("dataset", "line_no", seed=seed)
+    # The k smallest draws of a file always belong to its sample.
+    least = km.random_k(t.points, wants, seed).groupBy("dataset").agg(F.max("u").alias("least"))
+    rate = F.greatest(F.lit(fraction), F.lit(float(min_points)) / F.col("n"))
+    bounds = wants.join(least, "dataset").select("dataset", "least", rate.alias("rate"))
+    sample = t.points.join(bounds, "dataset").filter((draw < F.col("rate")) | (draw <= F.col("least")))
     sample = materialize(sample.select("dataset", "line_no", "features"), "kmeans-sample")
     sizes = sample.groupBy("dataset").agg(F.count("*").alias("n"))
-    wants = rate.join(sizes, "dataset").filter(F.col("n") >= F.col("k")).select("dataset", "k", "n")
+    wants = wants.select("dataset", "k").join(sizes, "dataset")
     seeds = _as_runs(km.seed_first_k(sample, wants))
     runs = km.lloyd(sample, seeds, max_iter=MAX_ITER, folder=f"{out}/runs")
     final = materialize(runs.final(), "sampled-final")

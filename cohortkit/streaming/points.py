@@ -94,8 +94,8 @@ def kmeans_online_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     Starts from each dataset's saved centers. Every micro-batch assigns its valid points to
     the current centers and moves each center to the running mean of all points it has
     absorbed so far: ``(c * n + sum) / (n + m)``. The centers after each batch are written
-    under ``<out>/centers/batch_id=<id>``; a replayed batch adds an identical version, and
-    the current model is the one of the latest batch. Returns ``dataset, cluster_id, center,
+    under ``<out>/centers/batch_id=<id>``. A batch starts from the centers of the batch before it,
+    so a replayed one absorbs its points once. Returns ``dataset, cluster_id, center,
     n`` (points absorbed).
     """
     out = job_dir(spark, out_dir, "kmeans_online_stream")
@@ -109,19 +109,24 @@ def kmeans_online_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     max_dim = int(models.agg(F.coalesce(F.max("d"), F.lit(0))).first()[0])
     versions = f"{out}/centers"
 
-    def current():
+    def model_before(batch_id: int | None = None) -> DataFrame:
+        """The newest centers, or those that batch ``batch_id`` starts from."""
         try:
             saved = spark.read.parquet(versions)
         except Exception as exc:  # no batch yet: the saved centers
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return start
             raise
+        if batch_id is not None:
+            saved = saved.filter(F.col("batch_id") < batch_id)
         last = saved.agg(F.max(F.struct("batch_id", "attempt"))).first()[0]
+        if last is None:
+            return start
         pick = (F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"])
         return saved.filter(pick).select("dataset", "centers")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        model = current()
+        model = model_before(batch_id)
         pts = batch.filter("valid").select("dataset", "features")
         paired = pts.join(model.select("dataset", "centers"), "dataset")
         best = nearest("features", "centers")
@@ -146,12 +151,12 @@ def kmeans_online_stream(spark: SparkSession, data_dir: str, out_dir: str | None
             ).alias("c"),
         )
         new = moved.groupBy("dataset").agg(F.array_sort(F.collect_list("c")).alias("centers"))
-        # A replayed batch writes a second, identical attempt; nothing is overwritten.
+        # A replayed batch writes a second attempt; nothing is overwritten.
         attempt = "a" + uuid.uuid4().hex[:12]
         new.write.mode("errorifexists").parquet(f"{versions}/batch_id={batch_id}/attempt={attempt}")
 
     stream = _points_against(stream_table(spark, data_dir, POINT_LINES), models.select("dataset", "d"))
     drain(stream.writeStream.foreachBatch(absorb), f"{out}/checkpoints/online")
-    return current().select("dataset", F.explode("centers").alias("c")).select(
+    return model_before().select("dataset", F.explode("centers").alias("c")).select(
         "dataset", "c.cluster_id", "c.center", "c.n"
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import team_of
 from cohortkit.operators.parsing import score_parts
 from cohortkit.plans.common import SCORE_LINES_CTES_SQL, job_dir
-from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import SCORE_LINES, score_lines
 from cohortkit.streaming.common import UpdateLog, drain, stream_table
 
@@ -122,79 +124,70 @@ def team_mean_incremental(
 
     Each step takes the next ``deliveries_per_step`` distinct arrival times, counts the valid
     lines not counted before (a re-delivered line is recognised by ``(file, line_no)``),
-    merges the per-team sums into the team table, and then commits the step. A restart
-    continues after the last committed step; lines recorded by an uncommitted step are ignored.
-    Returns ``team, n, mean_score, last_arrived``.
+    merges the per-team sums into the team table, and then commits the step. A step writes its
+    counted lines, its team table and the lines it can't read (``quarantine``) to a folder of its
+    own, which only the commit makes count: a restart goes on after the last committed step, with
+    any ``deliveries_per_step``. Returns ``team, n, mean_score, last_arrived``.
     """
     base = job_dir(spark, out_dir, "team_mean_incremental")
     lines = score_lines(spark, data_dir)
     steps = _committed_steps(spark, base)
-    step, cutoff, state_path = steps[-1] if steps else (0, None, None)
     while True:
-        pending = lines if cutoff is None else lines.filter(F.col("arrived") > F.lit(cutoff))
+        pending = lines.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) if steps else lines
         next_times = (
             pending.select("arrived").distinct().orderBy("arrived").limit(deliveries_per_step).collect()
         )
         if not next_times:
             break
         upto = next_times[-1]["arrived"]
-        step += 1
-        batch = pending.filter(F.col("arrived") <= F.lit(upto))
-        id_value, score_value, valid = score_parts("line")
-        parsed = batch.filter(valid).select(
-            "file", "line_no", "arrived", id_value.alias("id"), score_value.alias("score")
-        )
-        per_line = parsed.groupBy("file", "line_no").agg(
-            F.min("id").alias("id"), F.min("score").alias("score"), F.min("arrived").alias("arrived")
-        )
-        counted = _counted_lines(spark, base, step - 1)
-        new = per_line.join(counted, ["file", "line_no"], "left_anti") if counted is not None else per_line
-        new = materialize(new.withColumn("step", F.lit(step)), "incremental-new")
-        new.select("file", "line_no", "step").write.mode("append").partitionBy("step").parquet(
-            f"{base}/counted"
-        )
-        delta = new.groupBy(team_of("id").alias("team")).agg(
-            F.count("*").alias("dn"), F.sum("score").alias("ds"), F.max("arrived").alias("dl")
-        )
-        if state_path is None:
-            merged = delta.select(
-                "team", F.col("dn").alias("n"), F.col("ds").alias("total"), F.col("dl").alias("last_arrived")
-            )
-        else:
-            old = spark.read.parquet(state_path)
-            merged = old.join(delta, "team", "full_outer").select(
-                "team",
-                (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n"),
-                (F.coalesce("total", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("total"),
-                F.coalesce(F.greatest("last_arrived", "dl"), "last_arrived", "dl").alias("last_arrived"),
-            )
-        state_path = f"{base}/teams/step={step}"
-        merged.write.mode("errorifexists").parquet(state_path)
-        spark.range(1).select(
-            F.lit(step).alias("step"), F.lit(upto).alias("cutoff"), F.lit(state_path).alias("path")
-        ).write.mode("append").parquet(f"{base}/commits")
-        cutoff = upto
-    if state_path is None:
+        folder = f"{base}/steps/{uuid.uuid4().hex}"
+        _count_step(spark, pending.filter(F.col("arrived") <= F.lit(upto)), steps, folder)
+        commit = spark.createDataFrame([(len(steps) + 1, upto, folder)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{base}/commits")
+        steps = _committed_steps(spark, base)
+    if not steps:
         return spark.createDataFrame([], "team bigint, n bigint, mean_score double, last_arrived timestamp")
-    state = spark.read.parquet(state_path)
+    state = spark.read.parquet(f"{steps[-1]['folder']}/teams")
     return state.select("team", "n", (F.col("total") / F.col("n")).alias("mean_score"), "last_arrived")
 
 
-def _committed_steps(spark: SparkSession, base: str) -> list[tuple[int, object, str]]:
+COMMIT_SCHEMA = "step int, cutoff timestamp, folder string"
+
+
+def _count_step(spark: SparkSession, batch: DataFrame, steps: list[Row], folder: str) -> None:
+    """Write one step's quarantine, newly counted lines and team table under ``folder``."""
+    id_value, score_value, valid = score_parts("line")
+    batch = batch.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    bad = batch.filter(~F.col("valid")).select("file", "line_no", "line", "arrived")
+    bad.dropDuplicates(["file", "line_no"]).write.parquet(f"{folder}/quarantine")
+    parsed = batch.filter("valid").select(
+        "file", "line_no", "arrived", id_value.alias("id"), score_value.alias("score")
+    )
+    new = parsed.groupBy("file", "line_no").agg(
+        F.min("id").alias("id"), F.min("score").alias("score"), F.min("arrived").alias("arrived")
+    )
+    if steps:
+        counted = spark.read.parquet(*[f"{s['folder']}/counted" for s in steps])
+        new = new.join(counted.select("file", "line_no"), ["file", "line_no"], "left_anti")
+    new.write.parquet(f"{folder}/counted")
+    sums = spark.read.parquet(f"{folder}/counted").select(
+        team_of("id").alias("team"), F.lit(1).cast("bigint").alias("n"), F.col("score").alias("total"),
+        F.col("arrived").alias("last_arrived"),
+    )
+    if steps:
+        sums = sums.unionByName(spark.read.parquet(f"{steps[-1]['folder']}/teams"))
+    sums.groupBy("team").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_arrived").alias("last_arrived")
+    ).write.parquet(f"{folder}/teams")
+
+
+def _committed_steps(spark: SparkSession, base: str) -> list[Row]:
     try:
-        rows = spark.read.parquet(f"{base}/commits").collect()
-    except Exception as exc:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return sorted(spark.read.parquet(f"{base}/commits").collect())
+    except AnalysisException as exc:  # nothing committed yet
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    return sorted((r["step"], r["cutoff"], r["path"]) for r in rows)
-
-
-def _counted_lines(spark: SparkSession, base: str, upto_step: int) -> DataFrame | None:
-    if upto_step < 1:
-        return None
-    counted = spark.read.parquet(f"{base}/counted")
-    return counted.filter(F.col("step") <= upto_step).select("file", "line_no")
 
 
 TEAM_MEAN_INCREMENTAL_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,10 +47,12 @@ def by_key(rows):
     return {(r.dataset, r.cluster_id): r for r in rows}
 
 
-@pytest.mark.parametrize("local_max", [km.LOCAL_MAX_COORDS, 0])
-def test_first_seeds_golden(spark, tiny, tmp_path, local_max, monkeypatch):
-    monkeypatch.setattr(km, "LOCAL_MAX_COORDS", local_max)
-    got = by_key(C.kmeans_first_seeds(spark, tiny, str(tmp_path / f"out{local_max}")).collect())
+@pytest.mark.parametrize("max_coords", [km.MAX_BROADCAST_COORDS, 6])
+def test_first_seeds_golden(spark, tiny, tmp_path, max_coords, monkeypatch):
+    """The small limit makes the runs take turns in several blocks."""
+    monkeypatch.setattr(km, "MAX_BROADCAST_COORDS", max_coords)
+    out = str(tmp_path / "out")
+    got = by_key(C.kmeans_first_seeds(spark, tiny, out).collect())
     assert got[("f5", 0)].center == [2 / 3, 2 / 3] and got[("f5", 1)].center == [32 / 3, 32 / 3]
     assert got[("f5", 0)].iterations == 3 and got[("f5", 0)].converged
     assert got[("wrong_total", 0)].center == got[("f5", 0)].center
@@ -57,7 +61,8 @@ def test_first_seeds_golden(spark, tiny, tmp_path, local_max, monkeypatch):
     assert got[("header_point", 0)].n + got[("header_point", 1)].n == 3
     assert got[("three_d", 0)].center == [1.0, 2.0, 3.0]
     assert not any(ds in ("too_few", "bad_header", "k_zero") for ds, _ in got)
-    skipped = dict(spark.read.parquet(str(tmp_path / f"out{local_max}" / "skipped")).collect())
+    assert spark.read.parquet(f"{out}/set_aside").filter("dataset = 'dirty'").count() == 4
+    skipped = dict(spark.read.parquet(f"{out}/skipped").collect())
     assert skipped == {"too_few": "too_few_points", "bad_header": "bad_header", "k_zero": "k_invalid"}
 
 
@@ -121,7 +126,8 @@ def test_matches_plain_python_kmeans(spark, sf_small, tmp_path):
         centers, n, it, conv, _ = ref.lloyd(info["pts"], [p for _, p in info["pts"][:k]])
         for j in range(k):
             r = got[(ds, j)]
-            assert (r.center, r.n, r.iterations, r.converged) == (centers[j], n[j], it, conv)
+            assert r.center == pytest.approx(centers[j], rel=1e-12)
+            assert (r.n, r.iterations, r.converged) == (n[j], it, conv)
         checked += 1
     assert checked > 0
 
@@ -153,7 +159,7 @@ def test_random_seeds_reach_a_fixed_point(spark, tiny, tmp_path):
                 members = groups.get(j, [])
                 assert r.n == len(members)
                 if members:
-                    assert r.center == [sum(v) / len(members) for v in zip(*members)]
+                    assert r.center == pytest.approx([sum(v) / len(members) for v in zip(*members)])
 
 
 def test_elbow_k1_is_the_mean(spark, tiny, tmp_path):
@@ -201,7 +207,7 @@ def test_matches_expected_sql(spark, sf_small, name):
     assert_matches_sql(getattr(C, name)(spark, sf_small), getattr(C, name.upper() + "_SQL"), sf_small)
 
 
-def test_step_operators_match_the_fused_round(spark):
+def test_step_operators_match_a_round_of_the_loop(spark):
     pts = spark.createDataFrame(
         [("d", i, v) for i, v in enumerate([[0.0, 0.0], [0.0, 2.0], [2.0, 0.0], [10.0, 10.0], [10.0, 12.0], [12.0, 10.0]])],
         "dataset string, line_no bigint, features array<double>",
@@ -215,8 +221,8 @@ def test_step_operators_match_the_fused_round(spark):
     got = {r.cluster_id: (r.center, r.n, r.changed) for r in changes.collect()}
     assert got == {0: ([1.0, 0.0], 2, True), 1: ([8.0, 8.5], 4, True), 2: ([100.0, 100.0], 0, False)}
     assert km.any_changed(changes).first().any_changed
-    fused = km.lloyd_round(pts, km.seed_state(seeds), 6, 2).first()
-    assert {c.cluster_id: (c.center, c.n, c.changed) for c in fused.centers} == got
+    looped = km.lloyd(pts, seeds, max_iter=1).rounds().filter("round = 1").collect()
+    assert {c.cluster_id: (c.center, c.n, c.changed) for c in looped} == got
 
 
 def test_pooled_and_elbow_match_plain_python(spark, sf_small, tmp_path):
@@ -226,7 +232,8 @@ def test_pooled_and_elbow_match_plain_python(spark, sf_small, tmp_path):
         centers, n, it, conv, _ = ref.lloyd(list(enumerate(pooled)), pooled[:8])
         got = {r.cluster_id: r for r in C.kmeans_all_points(spark, sf_small, str(tmp_path / "p")).collect()}
         for j in range(8):
-            assert (got[j].center, got[j].n, got[j].iterations, got[j].converged) == (centers[j], n[j], it, conv)
+            assert got[j].center == pytest.approx(centers[j], rel=1e-12)
+            assert (got[j].n, got[j].iterations, got[j].converged) == (n[j], it, conv)
     elbow = {(r.dataset, r.k): r for r in C.kmeans_elbow(spark, sf_small, str(tmp_path / "e")).collect()}
     for ds, info in files.items():
         if info["k"] is None:
@@ -262,3 +269,51 @@ def test_best_of_restarts_and_sampled_cover_all_points(spark, tiny, tmp_path):
 def test_a_repeated_call_returns_the_same_rows(spark, sf_small, out_dir, job):
     first = rows_of(job(spark, sf_small, out_dir).collect())
     assert first and rows_of(job(spark, sf_small, out_dir).collect()) == first
+
+
+def real_valued(spark, n=100, k=5):
+    """Made-up points whose sums round differently in every order, and their first k as seeds."""
+    rng = random.Random(5)
+    pts = [[rng.gauss(3 * (i % k), 1.1), rng.gauss(i % k, 0.7)] for i in range(n)]
+    points = spark.createDataFrame(
+        [("d", i, p) for i, p in enumerate(pts)], "dataset string, line_no bigint, features array<double>"
+    )
+    seeds = spark.createDataFrame(
+        [("r", "d", i, pts[i]) for i in range(k)],
+        "run string, dataset string, cluster_id int, center array<double>",
+    )
+    return pts, points, seeds
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_real_valued_points_do_not_depend_on_partitions(spark, partitions):
+    pts, points, seeds = real_valued(spark)
+    centers, n, iterations, converged, _ = ref.lloyd(list(enumerate(pts)), pts[:5])
+    for r in km.lloyd(points.repartition(partitions), seeds).final().collect():
+        assert r.center == pytest.approx(centers[r.cluster_id], rel=1e-12)
+        assert (r.n, r.iterations, r.converged) == (n[r.cluster_id], iterations, converged)
+
+
+def test_a_stopped_run_resumes_to_the_same_rows(spark, tmp_path, monkeypatch):
+    _, points, seeds = real_valued(spark)
+    whole = rows_of(km.lloyd(points, seeds).rounds().collect())
+    folder, commit = str(tmp_path / "runs"), km.KMeansRuns.commit
+
+    def stop_after_round_4(self, block, last_round, states):
+        if last_round > 4:
+            raise InterruptedError
+        commit(self, block, last_round, states)
+
+    monkeypatch.setattr(km.KMeansRuns, "commit", stop_after_round_4)
+    with pytest.raises(InterruptedError):
+        km.lloyd(points, seeds, folder=folder, rounds_per_commit=2)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert rows_of(km.lloyd(points, seeds, folder=folder).rounds().collect()) == whole
+
+
+def test_sample_holds_at_least_k_points(spark, tmp_path):
+    lines = ["1500,3000"] + [f"{i},{i * i % 997}" for i in range(3000)]
+    folder = write_points(spark, str(tmp_path / "data"), {"many": lines})
+    rows = C.kmeans_sampled(spark, folder, str(tmp_path / "out")).collect()
+    assert len(rows) == 1500 and sum(r.n for r in rows) == 3000

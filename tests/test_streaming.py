@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortkit.plans import scores as S
 from cohortkit.streaming import people as SP
@@ -60,3 +62,34 @@ def test_tables_stored_as_folders_stream_whole(spark, sf_small, tmp_path):
     assert rows_of(SP.person_join_stream(spark, str(tmp_path)).collect()) == rows_of(
         SP.person_join_stream(spark, sf_small).collect()
     )
+
+
+@pytest.mark.parametrize("written", ["quarantine", "counted", "teams"])
+def test_incremental_job_survives_a_stop_inside_a_step(spark, sf_small, out_dir, written, monkeypatch):
+    """Stop the second step after each of its writes, then go on with smaller steps."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def stop(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        seen.extend([path] if path.endswith(written) else [])
+        if len(seen) == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with pytest.raises(InterruptedError):
+        SS.team_mean_incremental(spark, sf_small, out_dir, deliveries_per_step=2)
+    monkeypatch.undo()
+    resumed = SS.team_mean_incremental(spark, sf_small, out_dir, deliveries_per_step=1)
+    assert_matches_sql(resumed, SS.TEAM_MEAN_INCREMENTAL_SQL, sf_small)
+
+
+def test_a_replayed_batch_moves_no_center(spark, sf_small, out_dir, monkeypatch):
+    """Every batch is handed over twice, as after a stop before its commit."""
+    once = rows_of(SPt.kmeans_online_stream(spark, sf_small, out_dir).collect())
+    handler = DataStreamWriter.foreachBatch
+
+    def twice(self, absorb):
+        return handler(self, lambda batch, batch_id: [absorb(batch, batch_id) for _ in range(2)] and None)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", twice)
+    assert rows_of(SPt.kmeans_online_stream(spark, sf_small, out_dir + "-replayed").collect()) == once
