@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.operators import kmeans as km
 from cohortkit.plans import clustering as C
