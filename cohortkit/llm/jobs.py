@@ -22,6 +22,8 @@ SITE_RULES = [
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
+#: Words in the names of gambling, adult, pill, spam and advertising sites, whose pages all count as bad.
+BAD_SITE_WORDS = ["ads", "adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx"]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +33,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url.
 
-    A page's url ends in the id of the document taken from it. Labels of these documents say which
-    pages are bad: toxic ones, and those of low quality.
+    Path templates are learnt from two kinds of labels. A page is bad if its host has one of
+    :data:`BAD_SITE_WORDS` as a whole word, whatever its document is like: good text doesn't make such a
+    site wanted. For other pages the label of the document taken from them counts, whose id ends the url:
+    toxic ones are bad, and those of low quality.
     """
     document = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*[^?#]*?/(\d{1,18})(?:\.\w+)?/?(?:[?#]|$)", 1)
     labels = _table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("_document")).agg(
@@ -40,7 +44,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     known = pages.withColumn("_document", document.try_cast("bigint"))
-    return urls.judge_urls(known.join(labels, "_document", "left"), SITE_RULES)
+    bad_site = urls.url_host(F.col("url")).rlike(rf"(?<!\p{{L}})(?:{'|'.join(BAD_SITE_WORDS)})(?!\p{{L}})")
+    labelled = known.join(labels, "_document", "left").withColumn("bad", F.when(bad_site, True).otherwise(F.col("bad")))
+    return urls.judge_urls(labelled, SITE_RULES)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

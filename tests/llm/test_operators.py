@@ -164,6 +164,19 @@ def test_urls(spark):
     assert len(found) == len(rows)
 
 
+def test_bad_sites_are_blocked(spark, tmp_path):
+    from cohortkit.llm import jobs
+
+    # Made-up sites; a quarter of the documents of each is bad.
+    hosts = ["www.casino-win.example.net", "news.example.net", "spamalot.example.net"]
+    pages = [(i, f"https://{hosts[i % 3]}/en/{i}.html") for i in range(120)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, int(i % 4 > 0), 0) for i in range(120)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.page_verdicts(spark, str(tmp_path)).where("verdict = 'block'").select("host").collect()
+    assert [r.host for r in found] == hosts[:1] * 40
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_jobs_run_over_tables(spark, data_root, table):
     from cohortkit.llm import jobs
