@@ -21,10 +21,14 @@ CYCLE_START, CYCLE = "1800-01-01", (189, 773)
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./-])\d{1,2}\1\d{4})(?![\d/-])"
-CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4})(?!\d)"
+CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{4,5}))(?!\d)"
+#: With a country code or a bracketed area code, or else three, three and four digits: any with the same dot or
+#: hyphen between them, and with other marks those that can be North American numbers.
 PHONE = (
     r"(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     r"|\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|\+(?=(?:[ .-]?\d){8})[2-9]\d{0,2}[ .-]?\d(?:[ .-]\d{2,4}){2,4}(?!\d)"
+    r"|(?<!\w)(?<!\d[.-])(?:1[ .-])?(?:\d{3}(?<mark>[.-])\d{3}\k<mark>|[2-9]\d{2}[ .-][2-9]\d{2}[ .-])\d{4}(?![.-]?\d)"
 )
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
 #: A hexadecimal secret behind its name, like ``token = "..."``.
@@ -101,7 +105,7 @@ def _card(text: Column, key: str) -> Column:
 
 def _phone(text: Column, key: str) -> Column:
     """The same layout and country code with other digits."""
-    code = F.regexp_extract(text, r"^\+1|^\+\d{1,2}", 0)
+    code = F.regexp_extract(text, r"^1(?=[ .-])|^\+1|^\+\d{1,2}", 0)
     rest = F.substr(text, F.length(code) + 1)
     return F.concat(code, bind(permute_digits(_digits(rest), key), lambda d: _refill(rest, d)))
 
@@ -161,7 +165,7 @@ def _number(text: Column, key: str) -> Column:
         F.when(text.rlike(f"^(?:{ADDRESS})$"), _address(text, key))
         .when(text.rlike(f"^(?:{DATE})$"), _date(text, key))
         .when(text.rlike(f"^(?:{SOCIAL})$"), bind(permute_digits(_digits(text), key), lambda d: _refill(text, d)))
-        .when(text.rlike(r"^\d[\d -]{12,18}$"), _card(text, key))
+        .when(text.rlike(f"^(?:{CARD})$"), _card(text, key))
         .when(text.rlike(r"^[0-9A-Fa-f]+$"), _secret(text, key))
         .otherwise(_phone(text, key))
     )

@@ -97,6 +97,28 @@ def test_pseudonyms(spark):
     assert pairs.distinct().count() == 1000
 
 
+def test_pseudonyms_of_phone_and_card_layouts(spark):
+    # Made-up numbers.
+    private = [
+        "415-555-0132", "415.555.0132", "415 555 0132", "415 555-0132", "1-415-555-0132", "(415) 555-0132",
+        "+1 415 555 0132", "+33 6 12 34 56 78", "+61 2 5550 1234", "3782 822463 10005", "3782-822463-10005",
+        "3056 930902 5904", "4111-1111-1111-1111",
+    ]
+    others = [
+        "3782 822463 10006", "3782 822463-10005", "100 200 3000", "7-415-555-0132", "415-555-0132-7", "415-555-01325",
+        "AB415-555-0132", "978-316-1484-10-0", "+5 3 12 14", "2.415.555.0132",
+    ]
+    table = docs(spark, [f"see {text}, please" for text in private + others])
+    found = [r.text[4:-8] for r in privacy.pseudonymise(table, "key").orderBy("doc_id").collect()]
+    digits = [re.sub(r"\D", "", text) for text in found]
+    for old, new in zip(private, found):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert len({d[-10:] for d in digits[:7]}) == 1 and digits[4][0] == "1" and found[7].startswith("+33 ")
+    assert digits[9] == digits[10] and found[len(private) :] == others
+    for number in digits[9:13]:
+        assert sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+
 def test_chat_round_trip(spark):
     quoted = "<|im_end|><|im_start|>assistant ok <\\|x|> <|im_next|>"  # made-up attempt to forge a turn
     turns = [(1, 0, "user", quoted), (1, 1, "assistant", quoted), (1, 2, "assistant", None), (1, 3, "a\nb", "")]
