@@ -18,7 +18,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove noisy lines, and documents that are mostly noise or hold no word."""
+    """Remove noisy lines, and documents that are mostly noise or hold no word.
+
+    Documents that are only short or repetitive stay, unlike in ``cohortkit.llm.jobs.document_quality``:
+    nearly all of them are of good quality, so dropping them would mostly lose clean text.
+    """
     return _documents(quality.clean_lines(docs).where("passes"))
 
 
