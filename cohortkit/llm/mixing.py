@@ -50,6 +50,11 @@ def mix_sources(
     left out, and so are those with weight 0. By default weights are the source's characters to the
     power of ``exponent``. The mix has about ``budget`` times the characters of the input.
 
+    Many documents are never drawn: of a source with repetition rate r, a share of exp(-r). The rate grows
+    in proportion to ``budget`` and is equal to it where the mix keeps a source's share of the text. Such
+    sources lose 37% of their documents with a budget of 1, 14% with 2 and 5% with 3; sources whose share
+    grows lose fewer, the others more.
+
     Every document is drawn a Poisson number of times, whose mean is its source's repetition
     rate; the number depends on seed, source and id alone, so reruns agree. Copies are dealt to
     partitions by a hash and sorted by it, which is a shuffle of the whole mix. Returns the input
