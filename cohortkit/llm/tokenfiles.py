@@ -164,16 +164,20 @@ def read_token_files(spark: SparkSession, path: str, keys: list[int] | None = No
     """Documents of a token folder: ``doc_id``, ``start`` and ``ids``.
 
     ``start`` counts the ids of all documents before, and ``ids`` holds little-endian unsigned 32-bit
-    integers. With ``keys``, only the blocks that can hold them are read, and each is asked for
-    its keys through the index; without, every document is.
+    integers. With ``keys``, the key ranges of all blocks are looked up at once. Ids are then read only from
+    the files that can hold the keys, and their blocks are asked for them through the index. Without
+    ``keys``, every document is read.
     """
     table = spark.read.schema(FIELDS).parquet(path)
     ends = table.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = ends.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    blocks = table.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before"))
     if keys is not None:
         wanted = F.lit(sorted(set(keys))).cast("array<long>")
-        blocks = blocks.where(F.exists(wanted, lambda key: key.between(F.col("first_key"), F.col("last_key"))))
+        table = table.where(F.exists(wanted, lambda key: key.between(F.col("first_key"), F.col("last_key"))))
+        parts = [row.part for row in table.select("part").distinct().collect()]
+        # Parquet skips files by plain comparisons only. The parser keeps a long chain of them shallow.
+        table = table.where(" or ".join(f"part = {part}" for part in parts) or "false")
+    blocks = table.join(F.broadcast(before), "part").withColumn("start", F.col("start") + F.col("before"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

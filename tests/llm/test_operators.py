@@ -175,6 +175,22 @@ def test_token_files(spark, tmp_path, monkeypatch):
     assert [r.doc_id for r in tokenfiles.read_token_files(spark, path, [9, 12345]).collect()] == [9]
 
 
+def test_keyed_access_skips_other_token_files(spark, tmp_path):
+    rules, path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", str(tmp_path / "tokens")
+    with open(rules, encoding="utf-8") as file:
+        rules = file.read()
+    for n in range(3):  # one file each
+        part = docs(spark, WORDS).withColumn("doc_id", F.col("doc_id") + 100 * n).coalesce(1)
+        tokenfiles.write_token_files(part, f"{path}-{n}", rules, end_id=1)
+    stored = [spark.read.parquet(f"{path}-{n}").withColumn("part", F.lit(n)).coalesce(1) for n in range(3)]
+    stored[0].union(stored[1]).union(stored[2]).write.parquet(path)
+    everything = {r.doc_id: r for r in tokenfiles.read_token_files(spark, path).collect()}
+    some = tokenfiles.read_token_files(spark, path, [105, 107, 999])
+    assert sorted(some.collect()) == [everything[105], everything[107]]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(part,1\)", plan)
+
+
 def test_urls(spark):
     rows = [(i, f"http://Good.example.net/a/{i}", False) for i in range(60)]
     rows += [(100 + i, f"http://good.example.net/spam/{i}?q", True) for i in range(60)]
