@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.sources.storage import materialize
 
-#: Path segments that get a level of their own; deeper ones belong to the last level.
-LEVELS = 4
 #: Pages a segment needs to be a branch, and how many standard errors part it from its siblings.
 BRANCH_PAGES, APART = 30, 2.5
 #: Weight of the overall share of bad pages in each template's share, in labelled pages.
@@ -44,19 +42,25 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     The tree grows one segment at a time. A segment stays a branch only if enough pages share it
     and its labelled share of bad pages differs from that of its siblings; all others merge
-    into the wildcard ``*``, variable ones and statistically similar ones alike. ``bad`` is null
-    for pages without a label. Counts combine before they are shuffled, and only branches are
-    joined back, so a host with most of the pages is no special case.
+    into the wildcard ``*``, variable ones and statistically similar ones alike. Growth ends when no
+    template has enough pages with a further segment. ``bad`` is null for pages without a label. Counts
+    combine before they are shuffled, and only branches are joined back, so a host with most of the
+    pages is no special case.
     """
-    segments = F.array_remove(F.split(F.col("path"), "/", LEVELS + 2), "")
+    segments = F.array_remove(F.split(F.col("path"), "/"), "")
     level = pages.withColumn("_segments", segments).withColumn("template", F.col("host"))
-    for depth in range(LEVELS):
+    depth, ended = 0, []
+    while True:
         level = materialize(level.withColumn("_segment", F.get("_segments", F.lit(depth))), "templates")
-        counts = level.where("_segment is not null").groupBy("template", "_segment").agg(
+        further = level.where("_segment is not null")
+        counts = further.groupBy("template", "_segment").agg(
             F.count(F.lit(1)).alias("pages"),
             F.count("bad").alias("labelled"),
             F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("found"),
         )
+        most = counts.groupBy("template").agg(F.sum("pages").alias("pages")).agg(F.max("pages")).first()[0]
+        if (most or 0) < BRANCH_PAGES:
+            break
         siblings = counts.groupBy("template").agg(F.sum("labelled").alias("all"), F.sum("found").alias("all_found"))
         others = F.col("all") - F.col("labelled")
         share = F.col("all_found") / F.col("all")
@@ -68,13 +72,16 @@ def path_templates(pages: DataFrame) -> DataFrame:
             .where((others > 0) & (gap > APART * error))
             .select("template", "_segment", F.col("_segment").alias("_branch"))
         )
-        level = level.join(branches, ["template", "_segment"], "left").withColumn(
-            "template",
-            F.when(F.col("_segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("_branch", F.lit("*")))
-            ),
+        ended.append(level.where("_segment is null"))
+        level = further.join(branches, ["template", "_segment"], "left").withColumn(
+            "template", F.concat("template", F.lit("/"), F.coalesce("_branch", F.lit("*")))
         ).drop("_segment", "_branch")
-    return level.drop("_segments")
+        depth += 1
+    wildcards = F.repeat(F.lit("/*"), F.greatest(F.size("_segments") - depth, F.lit(0)))
+    placed = level.withColumn("template", F.concat("template", wildcards))
+    for pages_ended in ended:
+        placed = placed.unionByName(pages_ended)
+    return placed.drop("_segments", "_segment")
 
 
 def judge_urls(

@@ -202,6 +202,16 @@ def test_urls(spark):
     assert len(found) == len(rows)
 
 
+def test_deep_paths_get_their_own_verdict(spark):
+    rows = [(i, f"http://example.net/a/b/c/d/e/{'spam' if i % 2 else 'fine'}/{i}/x", i % 2 == 1) for i in range(120)]
+    rows.append((120, "http://example.net/a", None))
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    found = {r.page_id: r for r in urls.judge_urls(pages, []).collect()}
+    assert len(found) == len(rows) and found[120].template == "example.net/*"
+    assert found[0].template == "example.net/*/*/*/*/*/fine/*/*"
+    assert all(found[i].verdict == ("block" if i % 2 else "allow") for i in range(120))
+
+
 def test_bad_sites_are_blocked(spark, tmp_path):
     from cohortkit.llm import jobs
 
