@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import minhash, mixing, privacy, quality, sharding, tokenfiles, tokens, urls, vectors
+from cohortkit.llm import (
+    lexical,
+    minhash,
+    mixing,
+    nearest,
+    negatives,
+    privacy,
+    quality,
+    sharding,
+    tokenfiles,
+    tokens,
+    urls,
+    vectors,
+)
 from cohortkit.sources.storage import fresh_path
 
 #: Sites with a fixed verdict, for whole hosts with their subdomains or for parts of them.
@@ -128,3 +141,23 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | N
     return tokenfiles.read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    return nearest.top_products(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.expr("id % 100 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return lexical.rank_documents(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    Every seventh label is moved on by one, so that some near neighbours carry another label.
+    """
+    label = F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)")
+    rows = _table(spark, data_dir, "embeddings")
+    return negatives.hard_negatives(rows, "vec_id", "embedding", label, F.expr("id % 100 = 0"))
