@@ -36,7 +36,8 @@ def format_conversations(
     Control strings inside texts and roles are escaped, so :func:`read_turns` gets every turn back.
 
     ``formatted`` is the whole text; ``segments`` is the same text in pieces ``text, loss``,
-    where ``loss`` marks what the ``trained`` role said. Repeated rows are turns of their own. An
+    where ``loss`` marks what the ``trained`` role said: one piece for each of its turns, without the
+    control strings around it. Repeated rows are turns of their own. An
     empty table gives no rows; a null id is a conversation of its own; other columns are ignored.
     A conversation is one value of the result, so it has to fit into one row.
     """
@@ -64,12 +65,15 @@ def format_conversations(
     def pieces(message: Column) -> Column:
         role = F.get(message, F.lit(0))["role"]
         name = F.replace(escape(role), F.lit("\n"), F.lit("<|n|>"))
-        body = F.array_join(F.transform(message, lambda t: escape(t["text"])), NEXT)
-        return F.array(
-            segment(F.concat(F.lit(OPEN), name, F.lit("\n")), F.lit(False)),
-            segment(body, role == trained),
-            segment(F.lit(CLOSE), F.lit(False)),
+        header = F.concat(F.lit(OPEN), name, F.lit("\n"))
+        turns = F.transform(
+            message,
+            lambda t, i: F.array(
+                segment(F.when(i == 0, header).otherwise(F.lit(NEXT)), F.lit(False)),
+                segment(escape(t["text"]), role == trained),
+            ),
         )
+        return F.concat(F.flatten(turns), F.array(segment(F.lit(CLOSE), F.lit(False))))
 
     segments = F.flatten(F.transform(bind(F.col("turns"), merged), pieces))
     return collected.select("conv_id", segments.alias("segments")).withColumn(
@@ -97,9 +101,9 @@ def read_turns(formatted: Column) -> Column:
 
 
 def trained_text(segments: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing between the turns."""
+    """All text under the loss mask, each turn unescaped by itself, with nothing between them."""
     under = F.filter(segments, lambda s: s["loss"])
-    return F.array_join(F.transform(under, lambda s: unescape(F.replace(s["text"], F.lit(NEXT), F.lit("")))), "")
+    return F.array_join(F.transform(under, lambda s: unescape(s["text"])), "")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
