@@ -7,6 +7,8 @@ different values of one format never share one, and nothing can be undone withou
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,8 @@ PHONE = (
     r"|(?<!\w)(?<!\d[.-])(?:1[ .-])?(?:\d{3}(?<mark>[.-])\d{3}\k<mark>|[2-9]\d{2}[ .-][2-9]\d{2}[ .-])\d{4}(?![.-]?\d)"
 )
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
+#: The country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 #: A hexadecimal secret behind its name, like ``token = "..."``.
 SECRET = (
     r"""(?=[0-9A-Fa-f]{16})(?<=(?i:token|secret|password|key)["']{0,1}\s{0,2}[=:]\s{0,2}["']{0,1})[0-9A-Fa-f]{16,128}(?![0-9A-Za-z])"""
@@ -38,6 +42,14 @@ SECRET = (
 NUMBERS = "|".join([SECRET, ADDRESS, DATE, CARD, SOCIAL, PHONE])
 
 
+def secret_key() -> str:
+    """The key of the environment variable ``PSEUDONYM_KEY``, else a fresh random one.
+
+    With a fresh key nobody can undo pseudonyms, and they don't agree with those of other runs.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+
+
 def _digest(key: str, *parts: Column) -> Column:
     """A keyed whole number below 2^60."""
     text = F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
@@ -105,11 +117,25 @@ def _card(text: Column, key: str) -> Column:
 
 def _phone(text: Column, key: str) -> Column:
     """The same layout and country code with other digits."""
-    code = F.regexp_extract(text, r"^1(?=[ .-])|^\+1|^\+\d{1,2}", 0)
+    code = F.regexp_extract(text, rf"^1(?=[ .-])|{COUNTRY}", 0)
     rest = F.substr(text, F.length(code) + 1)
     return F.concat(code, bind(permute_digits(_digits(rest), key), lambda d: _refill(rest, d)))
 
 
+def _social(text: Column, key: str) -> Column:
+    """Another valid social security number: area 001 to 899 but 666, group from 01, serial from 0001."""
+    area, group, serial = (F.get(F.split(text, "-"), F.lit(k)).cast("long") for k in range(3))
+    place = area - F.when(area > 666, 2).otherwise(1)
+    pair = permute(place * 99 + group - 1, serial - 1, (F.lit(898 * 99), F.lit(9999)), key)
+
+    def shown(s: Column) -> Column:
+        area = F.floor(s["l"] / 99) + 1
+        parts = [(area + F.when(area >= 666, 1).otherwise(0), 3), (s["l"] % 99 + 1, 2), (s["r"] + 1, 4)]
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), size, "0") for part, size in parts])
+
+    return bind(pair, shown)
+
+
 def _address(text: Column, key: str) -> Column:
     """Another IPv4 address; a text with a number over 255 stays."""
     part = lambda k: F.get(F.split(text, r"\."), F.lit(k)).cast("long")
@@ -164,7 +190,7 @@ def _number(text: Column, key: str) -> Column:
     return (
         F.when(text.rlike(f"^(?:{ADDRESS})$"), _address(text, key))
         .when(text.rlike(f"^(?:{DATE})$"), _date(text, key))
-        .when(text.rlike(f"^(?:{SOCIAL})$"), bind(permute_digits(_digits(text), key), lambda d: _refill(text, d)))
+        .when(text.rlike(f"^(?:{SOCIAL})$"), _social(text, key))
         .when(text.rlike(f"^(?:{CARD})$"), _card(text, key))
         .when(text.rlike(r"^[0-9A-Fa-f]+$"), _secret(text, key))
         .otherwise(_phone(text, key))
@@ -185,7 +211,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     Covers e-mail addresses, payment cards with a right check digit, IPv4 addresses, calendar
     dates, phone and social security numbers, and hexadecimal secrets behind their names. Numbers
     that fail their check stay, and so does every text without such data; null stays null. All
-    other columns stay. ``key`` must be kept secret and be the same in every run whose pseudonyms
+    other columns stay, and an empty table gives no rows. ``key`` must be kept secret and be the same in every run whose pseudonyms
     should agree.
     """
     text = F.col(text_col)
