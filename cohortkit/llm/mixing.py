@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Largest mean that is inverted at once; a larger one is a sum of independent parts.
 MOST = 32.0
+#: Most sources whose rates are sent to every task (about 1 KB each).
+BROADCAST_SOURCES = 20_000
 
 
 def temperature_weights(sizes: DataFrame, exponent: float) -> DataFrame:
@@ -58,7 +60,7 @@ def mix_sources(
     Every document is drawn a Poisson number of times, whose mean is its source's repetition
     rate; the number depends on seed, source and id alone, so reruns agree. Copies are dealt to
     partitions by a hash and sorted by it, which is a shuffle of the whole mix. Returns the input
-    columns and ``copy``, counted from 1. A null source is a source of its own, null texts have no
+    columns and ``copy``, counted from 1, which replaces a column of that name. A null source is a source of its own, null texts have no
     characters, and rows with equal ids are drawn alike. Without any characters nothing is drawn.
     """
     name = F.struct(F.col(source_col).alias("source"))
@@ -70,12 +72,14 @@ def mix_sources(
     else:
         sizes = sizes.join(weights.select(F.struct("source").alias("_source"), "weight"), "_source")
     sizes = sizes.where("size > 0 and weight > 0")
-    everything = sizes.agg(F.sum("size").alias("all"), F.sum("weight").alias("weights")).first()
+    everything = sizes.agg(F.count(F.lit(1)).alias("sources"), F.sum("weight").alias("weights")).first()
     total = docs.select(F.sum(F.length(text_col))).first()[0] or 0
     rate = F.col("weight") / F.lit(everything["weights"]) * F.lit(float(budget * total)) / F.col("size")
     rates = sizes.withColumn("_parts", F.ceil(rate / MOST).cast("int")).select(
         "_source", "_parts", poisson_steps(rate / F.col("_parts")).alias("_steps")
     )
+    if everything["sources"] <= BROADCAST_SOURCES:
+        rates = F.broadcast(rates)
 
     def drawn(part: Column) -> Column:
         chance = _uniform(F.lit(seed), F.col(source_col), F.col(id_col), part)
@@ -91,5 +95,5 @@ def mix_sources(
         .withColumn("_place", F.xxhash64(F.lit(seed), F.col(id_col), "copy", F.col(source_col)))
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .select(*docs.columns, "copy")
+        .select(*[name for name in docs.columns if name != "copy"], "copy")
     )
