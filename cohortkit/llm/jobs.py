@@ -87,9 +87,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
-    return privacy.pseudonymise(_table(spark, data_dir, "documents"), key)
+def private_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms in place of personal data.
+
+    Without a secret ``key`` pseudonyms agree only within this call (see ``privacy.secret_key``).
+    """
+    return privacy.pseudonymise(_table(spark, data_dir, "documents"), key or privacy.secret_key())
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
@@ -119,8 +122,8 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
     ``tokenizers`` is the folder of the tokenizer files, by default ``$TOKENIZER_DIR``.
     """
     ranks = tokens.read_ranks(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    encoded = tokens.encode_bpe(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return tokens.decode_bpe(encoded.select("doc_id", "ids"), ranks).select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokens.encode_bpe(docs, ranks, decoded_col="decoded").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

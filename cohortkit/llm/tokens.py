@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 #: Words are merged in pieces: contractions, letters, numbers, other marks, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters encoded at once, and distinct pieces that a task remembers (about 120 MB).
-SLICE_CHARS, REMEMBERED = 2_000_000, 600_000
-#: New pieces that are encoded together; their merge index takes about 1 KB each.
-TOGETHER = 25_000
+#: Characters encoded at once, and bytes of the pieces and ids that a task remembers.
+SLICE_CHARS, REMEMBERED_BYTES = 2_000_000, 100_000_000
+#: What a remembered piece takes besides its characters and ids.
+PIECE_BYTES = 150
+#: Characters of new pieces that are encoded together; their merge index takes about 150 bytes each.
+TOGETHER_CHARS = 200_000
 #: Documents that leave a task in one batch.
 BATCH_ROWS = 1000
 
@@ -124,6 +126,7 @@ class Remembering:
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]):
         self.split, self.encode = split, encode
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
@@ -138,13 +141,24 @@ class Remembering:
 
     def _encoded(self, texts: list[list[str]]) -> list[bytes]:
         known = self.known
-        if len(known) > REMEMBERED:
+        if self.size > REMEMBERED_BYTES:
             known.clear()
-        new = list(set().union(*texts).difference(known))
-        for at in range(0, len(new), TOGETHER):
-            known.update(zip(new[at : at + TOGETHER], self.encode(new[at : at + TOGETHER])))
+            self.size = 0
+        group, chars = [], 0
+        for piece in set().union(*texts).difference(known):
+            group.append(piece)
+            chars += len(piece)
+            if chars >= TOGETHER_CHARS:
+                self._learn(group)
+                group, chars = [], 0
+        self._learn(group)
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
+    def _learn(self, pieces: list[str]) -> None:
+        found = list(self.encode(pieces))
+        self.known.update(zip(pieces, found))
+        self.size += sum(map(len, pieces)) + sum(map(len, found)) + PIECE_BYTES * len(pieces)
+
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most :data:`BATCH_ROWS`."""
@@ -153,24 +167,39 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(at, BATCH_ROWS)
 
 
-def encode_bpe(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def _decoder(ranks: bytes) -> Callable[[bytes | None], bytes]:
+    """Turns ids, as little-endian unsigned 32-bit integers, into the bytes they stand for."""
+    found = parse_ranks(ranks)
+    tokens = [b""] * (max(found.values()) + 1)
+    for token, rank in found.items():
+        tokens[rank] = token
+    return lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def encode_bpe(
+    docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Encode every text with a byte-level BPE rank file, without special tokens.
 
-    Adds ``ids_col``, the ids as little-endian unsigned 32-bit integers in one binary value,
-    replacing a column of that name. A null text counts as empty and has no ids. Each task replays the
-    merges over the distinct pieces of its share of the corpus, a slice of texts at a time.
+    Adds ``ids_col``, the ids as little-endian unsigned 32-bit integers in one binary value, and
+    ``decoded_col``, if named, the bytes that these ids stand for; columns of these names are replaced. A
+    null text counts as empty and has no ids. Each task replays the merges over the distinct pieces of its
+    share of the corpus, a slice of texts at a time. An empty table gives no rows.
     """
+    added = [ids_col, *([decoded_col] if decoded_col else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Remembering(regex.compile(SPLIT).findall, MergeReplay(parse_ranks(ranks)))
+        decoder = _decoder(ranks) if decoded_col else None
         for batch in small_batches(batches):
-            texts = (text.as_py() or "" for text in batch.column(batch.num_columns - 1))
-            ids = pa.array(encoder(texts), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], ids_col])
+            ids = list(encoder(text.as_py() or "" for text in batch.column(batch.num_columns - 1)))
+            made = [ids, *([map(decoder, ids)] if decoder else [])]
+            columns = [*batch.columns[:-1], *(pa.array(column, pa.binary()) for column in made)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], *added])
 
-    kept = [name for name in docs.columns if name != ids_col]
+    kept = [name for name in docs.columns if name not in added]
     source = docs.select(*kept, F.col(text_col).cast("string").alias("_text"))
-    schema = docs.select(*kept).withColumn(ids_col, F.lit(b"")).schema
+    schema = docs.select(*kept, *[F.lit(b"").alias(name) for name in added]).schema
     return source.mapInArrow(encode, schema)
 
 
@@ -178,13 +207,9 @@ def decode_bpe(encoded: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col
     """Add ``bytes_col``, the UTF-8 bytes that the ids of ``ids_col`` stand for."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = parse_ranks(ranks)
-        tokens = [b""] * (max(found.values()) + 1)
-        for token, rank in found.items():
-            tokens[rank] = token
+        decoder = _decoder(ranks)
         for batch in small_batches(batches):
-            lists = (np.frombuffer(ids.as_py() or b"", "<u4").tolist() for ids in batch.column(batch.num_columns - 1))
-            texts = pa.array((b"".join(map(tokens.__getitem__, ids)) for ids in lists), pa.binary())
+            texts = pa.array((decoder(ids.as_py()) for ids in batch.column(batch.num_columns - 1)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=[*batch.schema.names[:-1], bytes_col])
 
     kept = [name for name in encoded.columns if name != bytes_col]

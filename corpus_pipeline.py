@@ -33,7 +33,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def protect(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms that agree between documents."""
-    return _documents(privacy.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "corpus")))
+    return _documents(privacy.pseudonymise(docs, privacy.secret_key()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     ranks = tokens.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    decoded = tokens.decode_bpe(tokens.encode_bpe(docs.select("doc_id", "source", "text"), ranks), ranks)
-    return decoded.select(
+    return tokens.encode_bpe(docs.select("doc_id", "source", "text"), ranks, decoded_col="decoded").select(
         "doc_id",
         "source",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
@@ -68,7 +67,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table, which has the columns of :data:`COLUMNS`."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), "stage")
