@@ -25,7 +25,7 @@ from cohortkit.operators.points import (
 )
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
-from cohortkit.sources.tables import center_lines, point_lines
+from cohortkit.sources.tables import LineTables, center_lines, point_lines
 from cohortkit.sources.text import scan_line_table, write_centers
 
 MAX_ITER = 100
@@ -41,13 +41,19 @@ SAMPLE_MIN_POINTS = 1000
 
 
 class PointTables:
-    """The parsed point files of one data folder, each written once and reused."""
+    """The parsed point files of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Only a row per file is stored. Jobs that pass over the points many times ask to have those stored too
+    (``reused``); for others a point is parsed where it is read.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: LineTables, reused: bool = True):
         self.spark = spark
         self.lines = point_lines(spark, data_dir)
         self.dims = materialize(point_dims(self.lines), "point-dims")
-        classified = materialize(classify_point_lines(self.lines, self.dims), "point-lines")
+        classified = classify_point_lines(self.lines, self.dims)
+        if reused:
+            classified = materialize(classified, "point-lines")
         self.classified = classified
         self.points = classified.filter(F.col("kind") == "valid").select(
             "dataset", "line_no", "features"
@@ -111,7 +117,7 @@ def _publish_final(final: DataFrame, out: str) -> DataFrame:
 
 def point_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per point file: header, dimension, valid/blank/bad line counts and status."""
-    return PointTables(spark, data_dir).stats
+    return PointTables(spark, data_dir, reused=False).stats
 
 
 def point_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +127,7 @@ def point_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and ``<out>/quarantine`` (dataset, line_no, line). Returns the point table.
     """
     out = job_dir(spark, out_dir, "point_table_load")
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     t.stats.select("dataset", "k", "total").write.mode("errorifexists").parquet(f"{out}/headers")
     t.points.write.mode("errorifexists").parquet(f"{out}/points")
     t.bad_lines().write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -139,7 +145,7 @@ def center_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_first_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first k valid points of every clusterable file, saved as its center file."""
     out = job_dir(spark, out_dir, "seed_first_k")
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     seeds = materialize(km.seed_first_k(t.points, t.wants()), "seeds-first-k")
     write_centers(seeds, f"{out}/centers")
     return seeds.select("dataset", "cluster_id", "line_no", "center")
@@ -147,7 +153,7 @@ def seed_first_k(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def seed_random_k(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
     """k valid points of every clusterable file, drawn uniformly without replacement."""
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     return km.seed_random_k(t.points, t.wants(), seed).select(
         "dataset", "cluster_id", "line_no", "center"
     )
@@ -156,12 +162,18 @@ def seed_random_k(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -
 # --------------------------------------------------------------------------- saved centers
 
 
-def _saved_centers(spark: SparkSession, data_dir: str, t: PointTables) -> DataFrame:
-    """Centers of the saved files that fit their points: ``dataset, cluster_id, center``."""
+def _center_files(spark: SparkSession, data_dir: LineTables, t: PointTables) -> DataFrame:
+    """Every center file with what keeps it from being used: ``dataset, status``."""
     checks = center_file_stats(center_lines(spark, data_dir), t.lines)
-    usable = checks.join(t.stats.select("dataset", "n_valid"), "dataset").filter(
-        (F.col("status") == STATUS_OK) & (F.col("n_valid") >= F.col("k_centers"))
+    few = (F.col("status") == STATUS_OK) & (F.coalesce("n_valid", F.lit(0)) < F.col("k_centers"))
+    return checks.join(t.stats.select("dataset", "n_valid"), "dataset", "left").select(
+        "dataset", F.when(few, F.lit("too_few_points")).otherwise(F.col("status")).alias("status")
     )
+
+
+def _saved_centers(spark: SparkSession, data_dir: LineTables, t: PointTables) -> DataFrame:
+    """Centers of the saved files that fit their points: ``dataset, cluster_id, center``."""
+    usable = _center_files(spark, data_dir, t).filter(F.col("status") == STATUS_OK)
     centers = parse_centers(center_lines(spark, data_dir)).join(
         usable.select("dataset"), "dataset", "left_semi"
     )
@@ -174,7 +186,7 @@ def _n_coords(centers: DataFrame) -> int:
 
 def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared distance from every valid point to every saved center of its dataset."""
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     centers = _as_runs(_saved_centers(spark, data_dir, t))
     paired = km.attach_centers(t.points, km.center_arrays(centers), _n_coords(centers))
     each = F.explode(distances("features", "centers"))
@@ -185,7 +197,7 @@ def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_to_saved_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each valid point with its nearest saved center (ties to the lowest cluster_id)."""
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     centers = _as_runs(_saved_centers(spark, data_dir, t))
     return km.assign(t.points, centers, _n_coords(centers)).select(
         "dataset", "line_no", "cluster_id", "sq_dist"
@@ -198,7 +210,7 @@ def kmeans_round(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Writes ``flag,x,y`` lines (flag 1 when the center moved) under ``<out>/centers``.
     """
     out = job_dir(spark, out_dir, "kmeans_round")
-    t = PointTables(spark, data_dir)
+    t = PointTables(spark, data_dir, reused=False)
     centers = _as_runs(_saved_centers(spark, data_dir, t))
     one = km.lloyd(t.points, centers, max_iter=1).rounds().filter("round = 1")
     result = one.select(
@@ -213,23 +225,29 @@ def kmeans_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Restart clustering from each saved center file and iterate to convergence.
 
     Rounds are committed under ``<out>/runs``; calling again with the same ``out_dir`` resumes
-    after the last committed round. Final centers go to ``<out>/centers``, datasets whose point
-    files can't be clustered to ``<out>/skipped``.
+    after the last committed round. Final centers go to ``<out>/centers``; center files that don't fit
+    their points, with the reason, to ``<out>/skipped``.
     """
     out = job_dir(spark, out_dir, "kmeans_resume")
     t = PointTables(spark, data_dir)
-    t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
+    unfit = _center_files(spark, data_dir, t).filter(F.col("status") != STATUS_OK)
+    unfit.write.mode("ignore").parquet(f"{out}/skipped")
+    return _publish_final(saved_center_runs(spark, data_dir, t, out).final(), out)
+
+
+def saved_center_runs(spark: SparkSession, data_dir: LineTables, t: PointTables, out: str) -> km.KMeansRuns:
+    """Cluster every file with usable saved centers from these."""
     centers = _as_runs(_saved_centers(spark, data_dir, t))
-    runs = km.lloyd(t.points, centers, max_iter=MAX_ITER, folder=f"{out}/runs")
-    return _publish_final(runs.final(), out)
+    return km.lloyd(t.points, centers, max_iter=MAX_ITER, folder=f"{out}/runs")
 
 
 # --------------------------------------------------------------------------- first-k runs
 
 
-def _first_k_runs(
-    spark: SparkSession, data_dir: str, out: str, tol: float = 0.0
+def first_k_runs(
+    spark: SparkSession, data_dir: LineTables, out: str, tol: float = 0.0
 ) -> tuple[PointTables, km.KMeansRuns]:
+    """Cluster every clusterable file from its first k points; also returns its parsed points."""
     t = PointTables(spark, data_dir)
     t.skipped().write.mode("ignore").parquet(f"{out}/skipped")
     seeds = _as_runs(km.seed_first_k(t.points, t.wants()))
@@ -244,7 +262,7 @@ def kmeans_first_seeds(spark: SparkSession, data_dir: str, out_dir: str | None =
     to ``<out>/centers``.
     """
     out = job_dir(spark, out_dir, "kmeans_first_seeds")
-    t, runs = _first_k_runs(spark, data_dir, out)
+    t, runs = first_k_runs(spark, data_dir, out)
     t.bad_lines().write.mode("ignore").parquet(f"{out}/set_aside")
     return _publish_final(runs.final(), out)
 
@@ -252,21 +270,21 @@ def kmeans_first_seeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 def kmeans_tolerance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First-k clustering that stops once no coordinate moves by more than ``TOLERANCE``."""
     out = job_dir(spark, out_dir, "kmeans_tolerance")
-    _, runs = _first_k_runs(spark, data_dir, out, tol=TOLERANCE)
+    _, runs = first_k_runs(spark, data_dir, out, tol=TOLERANCE)
     return _publish_final(runs.final(), out)
 
 
 def kmeans_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Centers, sizes and change flags after every round of first-k clustering (round 0: seeds)."""
     out = job_dir(spark, out_dir, "kmeans_trace")
-    _, runs = _first_k_runs(spark, data_dir, out)
+    _, runs = first_k_runs(spark, data_dir, out)
     return runs.rounds().select("dataset", "round", "cluster_id", "center", "n", "changed")
 
 
 def kmeans_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The final cluster of every valid point after first-k clustering, with its distance."""
     out = job_dir(spark, out_dir, "kmeans_labels")
-    t, runs = _first_k_runs(spark, data_dir, out)
+    t, runs = first_k_runs(spark, data_dir, out)
     return _labels(t, runs.final())
 
 
@@ -298,14 +316,14 @@ def _report(t: PointTables, final: DataFrame) -> tuple[DataFrame, DataFrame]:
 def kmeans_cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Size, squared error and spread of every final first-k cluster, and each dataset's cost."""
     out = job_dir(spark, out_dir, "kmeans_cluster_report")
-    t, runs = _first_k_runs(spark, data_dir, out)
+    t, runs = first_k_runs(spark, data_dir, out)
     return _report(t, runs.final())[1]
 
 
 def kmeans_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Points whose squared distance exceeds 9x their cluster's mean squared distance."""
     out = job_dir(spark, out_dir, "kmeans_outliers")
-    t, runs = _first_k_runs(spark, data_dir, out)
+    t, runs = first_k_runs(spark, data_dir, out)
     labels, report = _report(t, runs.final())
     m = report.filter(F.col("sse") > 0).select(
         "dataset", "cluster_id", (F.col("sse") / F.col("n")).alias("m")

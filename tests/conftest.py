@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 LINE_TABLES = [
     "score_lines",
+    "score_resends",
     "roster_lines",
     "person_lines",
     "address_lines",
