@@ -7,7 +7,7 @@ field 2). Keys are exact text: ``0100`` is not ``100`` and case counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import n_tokens, tokens
@@ -15,7 +15,7 @@ from cohortkit.operators.joins import equi_join, mixed_join, route_by_arity
 from cohortkit.operators.parsing import addresses, persons
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
-from cohortkit.sources.tables import address_lines, person_lines
+from cohortkit.sources.tables import LineTables, address_lines, person_lines
 from cohortkit.sources.text import write_delimited, write_lines, not_null_text
 
 # DuckDB: kept person lines and usable address lines, parsed as the jobs parse them.
@@ -304,3 +304,51 @@ WITH {PEOPLE_CTES_SQL}
 SELECT address_id, person_id, name, address FROM joined
 ORDER BY address_id, person_id, name, address
 """
+
+
+def _one_left_out(key: str) -> Column:
+    """Hashes of the text ``key`` and of all texts that it leaves when one character is dropped."""
+    return F.expr(
+        f"array_distinct(transform(sequence(0, char_length({key})), "
+        f"i -> xxhash64(if(i = 0, {key}, concat(left({key}, i - 1), substring({key}, i + 1))))))"
+    )
+
+
+def _one_error_apart(a: str, b: str) -> Column:
+    """Whether two texts differ by one character added, dropped or replaced, or by two neighbours swapped."""
+    swapped = (
+        f"exists(sequence(1, char_length({a})), i -> concat(left({a}, i - 1), substring({a}, i + 1, 1), "
+        f"substring({a}, i, 1), substring({a}, i + 2)) = {b})"
+    )
+    same_length = F.expr(f"char_length({a}) = char_length({b})")
+    return (F.levenshtein(a, b, 2) == 1) | (same_length & (F.levenshtein(a, b, 2) == 2) & F.expr(swapped))
+
+
+def address_key_repair(spark: SparkSession, data_dir: LineTables) -> DataFrame:
+    """Existing address keys that are one typing error away from a key without an address.
+
+    Returns ``address_id, n_persons, candidates`` for every key of a well-formed person line that no address
+    has, also without candidates. Two keys that are one error apart become equal when each drops one
+    character or none, so only keys that share such a text are compared.
+    """
+    keys = addresses(address_lines(spark, data_dir)).select("address_id").distinct()
+    used = persons(person_lines(spark, data_dir)).groupBy("address_id").agg(F.count("*").alias("n_persons"))
+    lost = materialize(used.join(keys, "address_id", "left_anti"), "lost-keys")
+    left = lost.select("address_id", F.explode(_one_left_out("address_id")).alias("rest"))
+    right = keys.select(F.col("address_id").alias("candidate"), F.explode(_one_left_out("address_id")).alias("rest"))
+    near = left.join(right, "rest").where(_one_error_apart("address_id", "candidate"))
+    found = near.groupBy("address_id").agg(F.array_sort(F.collect_set("candidate")).alias("candidates"))
+    return lost.join(found, "address_id", "left").select(
+        "address_id", "n_persons", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates")
+    )
+
+
+ADDRESS_KEY_REPAIR_SQL = f"""
+WITH {PEOPLE_CTES_SQL},
+keys AS (SELECT DISTINCT address_id FROM addresses),
+lost AS (SELECT address_id, count(*) AS n_persons FROM persons
+         WHERE address_id NOT IN (SELECT address_id FROM keys) GROUP BY address_id)
+SELECT l.address_id, any_value(n_persons) AS n_persons,
+       coalesce(list_sort(list(k.address_id) FILTER (WHERE k.address_id IS NOT NULL)), []) AS candidates
+FROM lost l LEFT JOIN keys k ON damerau_levenshtein(l.address_id, k.address_id) = 1 GROUP BY l.address_id
+"""

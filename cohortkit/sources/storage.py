@@ -33,6 +33,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/cohortkit/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` for the results of one run; fails if it exists."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder):
+        raise FileExistsError(f"output folder exists: {path}")
+    files.mkdirs(folder)
+    return path
+
+
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the work folder and return a scan of it.
 

@@ -96,17 +96,32 @@ def write_centers(
     )
 
 
+def write_text_files(lines: DataFrame, path: str, name: str = "file") -> None:
+    """Write a line table (``<name>, line_no, line``) as text, one file for each ``name``.
+
+    Every line goes to its place: a text file has a line for each number from 0 to its last, empty where
+    the table has none. Numbers must not repeat within a file. Fails if ``path`` exists. Files lie in folders
+    named by ``name``, as ``scan_line_table`` reads them. A text file is written by one task, in order.
+    """
+    before = F.lag("line_no", 1, -1).over(Window.partitionBy(name).orderBy("line_no"))
+    missing = F.repeat(F.lit("\n"), (F.col("line_no") - before - 1).cast("int"))
+    placed = lines.select(name, F.concat(missing, not_null_text("line")).alias("value"))
+    placed.write.mode("errorifexists").partitionBy(name).text(path)
+
+
 def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataFrame:
-    """Text files as a line table: ``<name>, line_no, line``, with exact zero-based line numbers.
+    """Text files as a line table: ``<name>, line_no, line, arrived``, with exact zero-based line numbers.
 
     Spark's text source has no row index. Each file split is read by one task in file order,
     so a row's position inside its split is its offset from the split's first row id; a
     split's first line number is the count of lines in the earlier splits of the same file.
     Only one row per split goes through a window, never the lines themselves. ``name`` takes
     the partition column of that name when the folder is partitioned by it (as center files
-    written by ``write_centers`` are), else the file path.
+    written by ``write_centers`` are), else the file path. ``arrived`` is when the file was last modified.
     """
     raw = spark.read.text(path)
+    if name in raw.columns:  # as text, where Spark would take a name of digits for a number
+        raw = spark.read.schema(f"value string, `{name}` string").text(path)
     source = F.col(name) if name in raw.columns else F.col("_metadata.file_path")
     numbered = raw.select(
         source.alias(name),
@@ -114,6 +129,7 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
     )
     # The ids depend on how this read was split, so number the lines from one stored copy.
     numbered = materialize(numbered, "line-table")
@@ -125,5 +141,5 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     return numbered.join(offsets, ["_path", "_block"]).select(
-        name, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line"
+        name, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line", "arrived"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +24,22 @@ def stream_table(
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
 
 
+#: Parts into which the rows of each join key of a stream are dealt.
+SALTS = 8
+
+
+def spread_join(stream: DataFrame, static: DataFrame, key: str, *spread: str | Column, salts: int = SALTS) -> DataFrame:
+    """Inner join of a stream with a static table on ``key``, with every key's rows dealt over ``salts`` parts.
+
+    A hot key of a batch table is split when its size is seen; streams are planned before that. So rows of the
+    stream take a part by a hash of ``spread``, columns that differ between the rows of a key, and each static
+    row is there once for every part.
+    """
+    parts = static.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = stream.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    return dealt.join(parts, [key, "_part"]).drop("_part")
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a streaming query over everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

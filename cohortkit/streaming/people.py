@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators.joins import equi_join
 from cohortkit.operators.parsing import addresses, persons
 from cohortkit.plans.common import job_dir
 from cohortkit.plans.people import PEOPLE_CTES_SQL
 from cohortkit.sources.tables import PERSON_LINES, address_lines
-from cohortkit.streaming.common import drain, stream_table
+from cohortkit.streaming.common import drain, spread_join, stream_table
 
 
 def person_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join arriving person lines to the static address table, emitting places as they come.
 
-    A stateless stream-static join into a file sink: the sink's commit log and the stream
+    The persons of a hot address key are dealt over several tasks. A stateless stream-static join into a file sink: the sink's commit log and the stream
     checkpoint make the output exactly-once across restarts. Returns the rows written so far:
     ``address_id, person_id, name, address``.
     """
     out = job_dir(spark, out_dir, "person_join_stream")
     stream = persons(stream_table(spark, data_dir, PERSON_LINES))
     places = addresses(address_lines(spark, data_dir))
-    joined = equi_join(stream, places)
+    joined = spread_join(stream, places.select("address_id", "address"), "address_id", "file", "line_no").select(
+        "address_id", "person_id", "name", "address"
+    )
     drain(joined.writeStream.format("parquet").option("path", f"{out}/joined"), f"{out}/checkpoints/joined")
     return spark.read.parquet(f"{out}/joined").select("address_id", "person_id", "name", "address")
 

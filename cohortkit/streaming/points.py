@@ -14,7 +14,7 @@ from cohortkit.plans.clustering import POINTS_CTES_SQL
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import POINT_LINES, center_lines
-from cohortkit.streaming.common import drain, stream_table
+from cohortkit.streaming.common import drain, spread_join, stream_table
 
 
 def _center_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _center_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _points_against(stream: DataFrame, models: DataFrame) -> DataFrame:
     lines = stream.filter((F.col("line_no") > 0) & (F.col("line") != ""))
     fields = comma_fields("line")
-    paired = lines.join(models, "dataset")
+    paired = spread_join(lines, models, "dataset", "line_no")
     valid = (F.size(fields) == F.col("d")) & is_decimal_vector(fields)
     return paired.withColumn("valid", valid).withColumn(
         "features", F.when(F.col("valid"), to_vector(fields))

@@ -64,3 +64,19 @@ def test_matches_expected_sql(spark, sf_small, name):
 def test_odd_tables_match_expected_sql(spark, odd_dir, name):
     job = getattr(P, name[: -len("_SQL")].lower())
     assert_matches_sql(job(spark, odd_dir), getattr(P, name), odd_dir)
+
+
+def test_keys_one_error_apart(spark, sf_small):
+    """Made-up keys; those of the persons are lost."""
+    people = ["1 A 0123", "2 B 0123", "3 C 213", "4 D 12", "5 E ab", "6 F 999", "7 G é1", "8 H 123"]
+    places = ["123 Oslo", "123 Oslo", "1234 Bergen", "aB Lima", "ba Pune", "e1 Rome", "1 Bonn", "1"]
+    tables = {
+        name: spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no bigint, line string")
+        for name, lines in (("person_lines", people), ("address_lines", places))
+    }
+    found = {r.address_id: (r.n_persons, r.candidates) for r in P.address_key_repair(spark, tables).collect()}
+    assert found == {
+        "0123": (2, ["123"]), "213": (1, ["123"]), "12": (1, ["1", "123"]), "ab": (1, ["aB", "ba"]),
+        "999": (1, []), "é1": (1, ["1", "e1"]),
+    }
+    assert_matches_sql(P.address_key_repair(spark, sf_small), P.ADDRESS_KEY_REPAIR_SQL, sf_small)
