@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import team_of
@@ -16,6 +17,8 @@ from cohortkit.streaming.common import UpdateLog, drain, stream_table
 
 # Deliveries (distinct arrival times) merged per committed step of the incremental job.
 DELIVERIES_PER_STEP = 8
+# Parts of each table of counted lines, and consecutive lines of a file that share one.
+SEEN_BUCKETS, BUCKET_LINES = 64, 100_000
 
 
 def _line_log(spark: SparkSession, data_dir: str, out: str) -> UpdateLog:
@@ -127,7 +130,8 @@ def team_mean_incremental(
     merges the per-team sums into the team table, and then commits the step. A step writes its
     counted lines, its team table and the lines it can't read (``quarantine``) to a folder of its
     own, which only the commit makes count: a restart goes on after the last committed step, with
-    any ``deliveries_per_step``. Returns ``team, n, mean_score, last_arrived``.
+    any ``deliveries_per_step``. Counted lines are kept by hash buckets in a few tables that are merged as they
+    grow, and a step reads only the buckets that its own lines fall in. Returns ``team, n, mean_score, last_arrived``.
     """
     base = job_dir(spark, out_dir, "team_mean_incremental")
     lines = score_lines(spark, data_dir)
@@ -142,7 +146,8 @@ def team_mean_incremental(
         upto = next_times[-1]["arrived"]
         folder = f"{base}/steps/{uuid.uuid4().hex}"
         _count_step(spark, pending.filter(F.col("arrived") <= F.lit(upto)), steps, folder)
-        commit = spark.createDataFrame([(len(steps) + 1, upto, folder)], COMMIT_SCHEMA)
+        seen = _merge_seen(spark, [*(steps[-1]["seen"] if steps else []), (0, f"{folder}/counted")], folder)
+        commit = spark.createDataFrame([(len(steps) + 1, upto, folder, seen)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{base}/commits")
         steps = _committed_steps(spark, base)
     if not steps:
@@ -151,7 +156,36 @@ def team_mean_incremental(
     return state.select("team", "n", (F.col("total") / F.col("n")).alias("mean_score"), "last_arrived")
 
 
-COMMIT_SCHEMA = "step int, cutoff timestamp, folder string"
+COMMIT_SCHEMA = "step int, cutoff timestamp, folder string, seen array<struct<level int, path string>>"
+
+
+SEEN_SCHEMA = "file string, line_no bigint, bucket int"
+
+
+def _bucket() -> Column:
+    """The bucket of a line; a long file is spread over several."""
+    part = F.floor(F.col("line_no") / BUCKET_LINES)
+    return F.pmod(F.xxhash64("file", part), F.lit(SEEN_BUCKETS)).cast("int")
+
+
+def _merge_seen(spark: SparkSession, tables: list[tuple[int, str]], folder: str) -> list[tuple[int, str]]:
+    """Merge the newest tables of counted lines while the last two have the same level.
+
+    A table of level n holds 2^n steps. So there are few tables after any number of steps, and each line is
+    written again only as often as its table doubles.
+    """
+    level, merged = tables[-1][0], 1
+    while merged < len(tables) and tables[-merged - 1][0] == level:
+        level, merged = level + 1, merged + 1
+    if merged == 1:
+        return tables
+    lines = reduce(DataFrame.unionByName, [spark.read.schema(SEEN_SCHEMA).parquet(path) for _, path in tables[-merged:]])
+    _write_buckets(lines, f"{folder}/seen")
+    return [*tables[:-merged], (level, f"{folder}/seen")]
+
+
+def _write_buckets(lines: DataFrame, path: str) -> None:
+    lines.withColumn("bucket", _bucket()).repartition("bucket").write.partitionBy("bucket").parquet(path)
 
 
 def _count_step(spark: SparkSession, batch: DataFrame, steps: list[Row], folder: str) -> None:
@@ -167,10 +201,12 @@ def _count_step(spark: SparkSession, batch: DataFrame, steps: list[Row], folder:
         F.min("id").alias("id"), F.min("score").alias("score"), F.min("arrived").alias("arrived")
     )
     if steps:
-        counted = spark.read.parquet(*[f"{s['folder']}/counted" for s in steps])
+        own = [row["bucket"] for row in parsed.select(_bucket().alias("bucket")).distinct().collect()]
+        seen = [spark.read.schema(SEEN_SCHEMA).parquet(table["path"]) for table in steps[-1]["seen"]]
+        counted = reduce(DataFrame.unionByName, seen).filter(F.col("bucket").isin(own))
         new = new.join(counted.select("file", "line_no"), ["file", "line_no"], "left_anti")
-    new.write.parquet(f"{folder}/counted")
-    sums = spark.read.parquet(f"{folder}/counted").select(
+    _write_buckets(new, f"{folder}/counted")
+    sums = spark.read.schema(new.schema).parquet(f"{folder}/counted").select(
         team_of("id").alias("team"), F.lit(1).cast("bigint").alias("n"), F.col("score").alias("total"),
         F.col("arrived").alias("last_arrived"),
     )

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortkit.operators.parsing import valid_score_lines
 from cohortkit.plans import scores as S
+from cohortkit.sources.tables import score_lines
 from cohortkit.streaming import people as SP
 from cohortkit.streaming import points as SPt
 from cohortkit.streaming import scores as SS
@@ -36,6 +38,10 @@ def test_incremental_steps_match_the_batch_report(spark, sf_small, out_dir):
     got = {r.team: r.mean_score for r in one_by_one.collect()}
     want = {r.team: r.mean_score for r in S.team_mean_report(spark, sf_small).collect()}
     assert got == want
+    steps = spark.read.parquet(f"{out_dir}/commits").collect()
+    assert all(len(step.seen) == step.step.bit_count() for step in steps)  # merged like the digits of a binary counter
+    lines = [spark.read.parquet(table.path).select("file", "line_no") for table in max(steps).seen]
+    assert sum(table.count() for table in lines) == valid_score_lines(score_lines(spark, sf_small)).count()
     rerun = SS.team_mean_incremental(spark, sf_small, out_dir, deliveries_per_step=1)
     assert rows_of(rerun.collect()) == rows_of(one_by_one.collect())
 
