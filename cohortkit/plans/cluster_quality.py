@@ -1,4 +1,4 @@
-"""Jobs that judge clusterings: better seeds, separation of the clusters, and dependence on the start."""
+"""Jobs that judge and refine clusterings: better seeds, separation, dependence on the start, and mixtures."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.vectors import sq_dist_sql
 from cohortkit.operators import kmeans as km
+from cohortkit.operators.mixture import fit_mixtures
 from cohortkit.operators.plusplus import seed_plus_plus
 from cohortkit.plans.clustering import MAX_ITER, RANDOM_SEED, PointTables, first_k_runs, saved_center_runs
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import LineTables
 
+MIXTURE_ROUNDS = 20
+
 
 def kmeans_seed_plus_plus(
     spark: SparkSession, data_dir: LineTables, out_dir: str | None = None, seed: int = RANDOM_SEED
@@ -169,3 +172,19 @@ def _adjusted_rand(both: Column, first: Column, second: Column, neither: Column)
     a, b, c, d = (pairs.cast("double") for pairs in (both, first, second, neither))
     chance = (a + b) * (b + d) + (a + c) * (c + d)
     return F.when((b == 0) & (c == 0), 1.0).otherwise(2 * (a * d - b * c) / F.when(chance != 0, chance))
+
+
+# --------------------------------------------------------------------------- mixtures
+
+
+def mixture_clusters(
+    spark: SparkSession, data_dir: LineTables, out_dir: str | None = None, rounds: int = MIXTURE_ROUNDS
+) -> DataFrame:
+    """Overlapping groups of different size, spread and direction, which start from the first-k clusters.
+
+    Returns a row per component: ``dataset, cluster_id, weight, center, covariance, log_likelihood``.
+    """
+    out = job_dir(spark, out_dir, "mixture_clusters")
+    t, runs = first_k_runs(spark, data_dir, out)
+    labelled, final = _labelled(t, runs.final())
+    return fit_mixtures(labelled, final, rounds)

@@ -125,3 +125,35 @@ def test_agreement_matches_all_pairs(spark, files, tables):
     assert (row.n_both, row.n_first, row.n_saved, row.n_neither) == (
         pairs[True, True], pairs[True, False], pairs[False, True], pairs[False, False])
     assert found["pair"].adjusted_rand == 1.0 and -1 <= row.adjusted_rand <= 1
+
+
+def plain_mixture(points, labels, rounds):
+    """Expectation maximisation written from its definition."""
+    ids = sorted(set(labels))
+    shares = np.array([[float(label == i) for i in ids] for label in labels])
+    for _ in range(rounds + 1):
+        weights = shares.mean(axis=0)
+        centers = [shares[:, j] @ points / shares[:, j].sum() for j in range(len(ids))]
+        spreads = [
+            (shares[:, j, None] * (points - c)).T @ (points - c) / shares[:, j].sum() + np.eye(points.shape[1])
+            for j, c in enumerate(centers)
+        ]
+        dense = np.array([
+            w * np.exp(-0.5 * np.sum((points - c) @ np.linalg.inv(s) * (points - c), axis=1)) / np.sqrt(np.linalg.det(2 * np.pi * s))
+            for w, c, s in zip(weights, centers, spreads)
+        ]).T
+        shares = dense / dense.sum(axis=1, keepdims=True)
+    return ids, weights, centers, spreads, np.log(dense.sum(axis=1)).mean()
+
+
+def test_mixture_matches_its_definition(spark, files, tables):
+    found = {(r.dataset, r.cluster_id): r for r in Q.mixture_clusters(spark, tables, rounds=5).collect()}
+    assert {name for name, _ in found} == {"blobs", "equal", "pair", "single"}
+    points = parsed(files)["blobs"]["pts"]
+    centers, *_ = ref.lloyd(points, [p for _, p in points[:3]])
+    labels = [ref.nearest(p, centers) for _, p in points]
+    ids, *parts, fit = plain_mixture(np.array([p for _, p in points]), labels, 5)
+    for i, weight, center, spread in zip(ids, *parts):
+        row = found["blobs", i]
+        assert row.weight == pytest.approx(weight) and np.allclose(row.center, center)
+        assert np.allclose(np.reshape(row.covariance, spread.shape), spread) and row.log_likelihood == pytest.approx(fit)
