@@ -1,4 +1,4 @@
-"""Jobs that judge and refine clusterings: better seeds, separation, dependence on the start, and mixtures."""
+"""Jobs that judge and refine clusterings: better seeds, separation, dependence on the start, mixtures and density."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.vectors import sq_dist_sql
+from cohortkit.operators import density
 from cohortkit.operators import kmeans as km
 from cohortkit.operators.mixture import fit_mixtures
 from cohortkit.operators.plusplus import seed_plus_plus
@@ -15,6 +16,9 @@ from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import LineTables
 
 MIXTURE_ROUNDS = 20
+# Points this close are neighbours, and a point with so many of them, itself included, is in a dense place.
+DENSE_RADIUS = 10.0
+DENSE_POINTS = 5
 
 
 def kmeans_seed_plus_plus(
@@ -188,3 +192,17 @@ def mixture_clusters(
     t, runs = first_k_runs(spark, data_dir, out)
     labelled, final = _labelled(t, runs.final())
     return fit_mixtures(labelled, final, rounds)
+
+
+# --------------------------------------------------------------------------- density
+
+
+def density_clusters(
+    spark: SparkSession, data_dir: LineTables, radius: float = DENSE_RADIUS, min_points: int = DENSE_POINTS
+) -> DataFrame:
+    """Groups of any shape and unknown number in every point file, with stray points set apart.
+
+    Returns a row per valid point: ``dataset, line_no, is_core, cluster_id`` (null for stray points). Headers
+    play no part, so files that k-means skips are included.
+    """
+    return density.density_clusters(PointTables(spark, data_dir).points, radius, min_points)
