@@ -43,11 +43,11 @@ def equi_join(persons: DataFrame, addresses: DataFrame) -> DataFrame:
     ).select("address_id", "person_id", "name", "address")
 
 
-def mixed_join(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Inner join of the persons and addresses found in one mixed input (see ``route_by_arity``).
+def mixed_sides(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Persons (``person_id, name, address_id``) and addresses (``address_id, address``) of one mixed input.
 
-    A two-field person line counts as an address and a three-field address line as a person.
-    Output columns: ``person_id, name, address_id, address``.
+    A two-field person line counts as an address and a three-field address line as a person
+    (see ``route_by_arity``).
     """
     routed = route_by_arity(lines.select(line), line)
     persons = routed.filter(F.col("kind") == "P").select(
@@ -56,6 +56,12 @@ def mixed_join(lines: DataFrame, line: str = "line") -> DataFrame:
     addresses = routed.filter(F.col("kind") == "A").select(
         F.col("key").alias("address_id"), F.col("f0").alias("address")
     )
+    return persons, addresses
+
+
+def mixed_join(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Inner join of the two ``mixed_sides``: ``person_id, name, address_id, address``."""
+    persons, addresses = mixed_sides(lines, line)
     return persons.join(addresses, "address_id", "inner").select(
         "person_id", "name", "address_id", "address"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.text import n_tokens, tokens
-from cohortkit.operators.joins import equi_join, mixed_join, route_by_arity
+from cohortkit.operators.joins import equi_join, mixed_join, mixed_sides, route_by_arity
 from cohortkit.operators.parsing import addresses, persons
 from cohortkit.plans.common import job_dir
 from cohortkit.sources.storage import materialize
@@ -224,12 +224,19 @@ FROM persons GROUP BY person_id HAVING count(*) >= 2
 
 
 def join_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row values whose count differs between the two-input and the mixed-input join."""
+    """Row values whose count differs between the two-input and the mixed-input join.
+
+    Equal persons and equal addresses are counted before they meet, so repeated lines do not multiply.
+    """
     cols = ["person_id", "name", "address_id", "address"]
-    two = _two_input_join(spark, data_dir).groupBy(*cols).agg(F.count("*").alias("n_two_input"))
-    mixed = mixed_join(_mixed_input(spark, data_dir)).groupBy(*cols).agg(
-        F.count("*").alias("n_mixed")
-    )
+
+    def counted(people: DataFrame, places: DataFrame, n: str) -> DataFrame:
+        one = people.groupBy("person_id", "name", "address_id").agg(F.count("*").alias("n_persons"))
+        other = places.groupBy("address_id", "address").agg(F.count("*").alias("n_addresses"))
+        return one.join(other, "address_id").select(*cols, (F.col("n_persons") * F.col("n_addresses")).alias(n))
+
+    two = counted(persons(person_lines(spark, data_dir)), addresses(address_lines(spark, data_dir)), "n_two_input")
+    mixed = counted(*mixed_sides(_mixed_input(spark, data_dir)), "n_mixed")
     both = two.join(mixed, cols, "full_outer").fillna(0, subset=["n_two_input", "n_mixed"])
     return both.filter(F.col("n_two_input") != F.col("n_mixed")).select(
         *cols, "n_two_input", "n_mixed"

@@ -249,7 +249,8 @@ FROM valid_score_lines GROUP BY batch_day, team
 
 def team_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team with its mean score and dense rank, best mean first."""
-    means = team_means(valid_score_lines(score_lines(spark, data_dir)))
+    # Stored, as the ranking reads them twice.
+    means = materialize(team_means(valid_score_lines(score_lines(spark, data_dir))), "team-means")
     return dense_rank_desc(means, "mean_score").select("team", "mean_score", "rank")
 
 

@@ -21,24 +21,21 @@ DELIVERIES_PER_STEP = 8
 SEEN_BUCKETS, BUCKET_LINES = 64, 100_000
 
 
-def _line_log(spark: SparkSession, data_dir: str, out: str) -> UpdateLog:
-    """Stream score lines into a per-line table: first arrival, copies, validity."""
+def _line_log(spark: SparkSession, data_dir: str, out: str, *wanted: Column) -> UpdateLog:
+    """Stream score lines into a per-line table of ``wanted`` aggregates, beside its first arrival.
+
+    These are all that the stream's state keeps of a line; they may use ``valid``, 1 for a readable line.
+    """
     stream = stream_table(spark, data_dir, SCORE_LINES)
     _, _, valid = score_parts("line")
     per_line = stream.withColumn("valid", valid.cast("int")).groupBy("file", "line_no").agg(
-        F.min("line").alias("line"),
-        F.min("arrived").alias("first_arrived"),
-        F.count("*").alias("copies"),
-        F.max("valid").alias("valid"),
+        F.min("arrived").alias("first_arrived"), *wanted
     )
     log = UpdateLog(f"{out}/lines")
     drain(per_line.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoints/lines")
     return log
 
 
-LINE_SCHEMA = "file string, line_no bigint, line string, first_arrived timestamp, copies bigint, valid int"
-
-
 def score_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exactly one row per line of each score file from the at-least-once stream of lines.
 
@@ -46,7 +43,9 @@ def score_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stream checkpoint, so a restarted stream counts no row twice.
     """
     out = job_dir(spark, out_dir, "score_line_dedup")
-    lines = _line_log(spark, data_dir, out).current(spark, ["file", "line_no"], LINE_SCHEMA)
+    log = _line_log(spark, data_dir, out, F.min("line").alias("line"), F.count("*").alias("copies"))
+    schema = "file string, line_no bigint, first_arrived timestamp, line string, copies bigint"
+    lines = log.current(spark, ["file", "line_no"], schema)
     return lines.select("file", "line_no", "line", "first_arrived", "copies")
 
 
@@ -95,7 +94,8 @@ def arrival_hour_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     hour_log = UpdateLog(f"{out}/hours")
     drain(hours.writeStream.outputMode("update").foreachBatch(hour_log.write), f"{out}/checkpoints/hours")
-    lines = _line_log(spark, data_dir, out).current(spark, ["file", "line_no"], LINE_SCHEMA)
+    log = _line_log(spark, data_dir, out, F.max("valid").alias("valid"))
+    lines = log.current(spark, ["file", "line_no"], "file string, line_no bigint, first_arrived timestamp, valid int")
     new = lines.groupBy(F.window("first_arrived", "1 hour").start.alias("window_start")).agg(
         F.count("*").alias("n_new"), F.sum("valid").cast("bigint").alias("n_new_valid")
     )
