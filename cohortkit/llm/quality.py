@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.expressions import SOLID, bind, solid_chars, words
 
-#: The end of a sentence, with closing quotes and brackets after it.
-SENTENCE_END = r"""[.!?;:,…。！？；：،؟।][)\]}"'”’»*_]*(?:\s|$)"""
+#: The end of a sentence or main clause, with closing quotes and brackets after it. Commas also part menu entries.
+SENTENCE_END = r"""[.!?;:…。！？；：؟।][)\]}"'”’»*_]*(?:\s|$)"""
 #: Marks that part the entries of a menu or a table row, standing alone as a word.
 MENU_MARK = r"[|»›>·•/](?<!\S.)(?!\S)"
 #: A word that ends in a doubled mark, like "now!!" or "deal$$$".

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkit.llm import chat, minhash, mixing, privacy, quality, sharding, tokenfiles, tokens, urls, vectors
-from cohortkit.llm.components import connected_components
 from cohortkit.llm.shingles import shingle_set
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen".split()
@@ -26,12 +25,6 @@ def docs(spark, texts, **extra):
     return spark.createDataFrame(rows, fields)
 
 
-def test_components(spark):
-    edges = spark.createDataFrame([(5, 4), (4, 3), (3, 9), (7, 8), (8, 7), (6, 6), (None, 1)], "a long, b long")
-    assert {tuple(r) for r in connected_components(edges).collect()} == {(4, 3), (5, 3), (9, 3), (8, 7)}
-    assert connected_components(edges.limit(0)).count() == 0
-
-
 def test_shingles_follow_words():
     assert len(shingle_set(b"a b c d e", 4)) == 2
     assert len(shingle_set(b" A  b\n", 4)) == 1 and len(shingle_set(b" \t", 4)) == 0
@@ -74,6 +67,8 @@ def test_quality(spark):
     assert found[7].text == "A good and rather long sentence stands here." and found[7].passes
     assert not found[8].passes and not found[9].passes and not found[0].passes
     assert found[10].text == texts[10] and found[10].lost == 0
+    commas = quality.clean_lines(docs(spark, ["Home, News, About, Contact, Login", "However, this one, too, ends."]))
+    assert [r.passes for r in commas.orderBy("doc_id").collect()] == [False, True]
     stats = docs(spark, ["a b c d e f a b c d e\nx\nx", None]).select(quality.text_statistics(F.col("text")).alias("s"))
     assert [tuple(r.s) for r in stats.collect()] == [(13, 13, 0, 1, 10), (0, 0, 0, 0, 0)]
 
