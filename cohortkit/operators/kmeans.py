@@ -4,7 +4,8 @@ A *run* is one clustering: a ``run`` id, the ``dataset`` whose points it cluster
 centers (``cluster_id`` 0..k-1). Every round of every active run is one pass over the points,
 which stay where they are: each task gets the centers by broadcast, finds every point's nearest
 center (least squared distance, ties to the lowest cluster_id), and returns one partial sum per
-cluster. Only those sums cross a shuffle. A center with no points keeps its position. A run stops
+cluster. Points are packed into cells first (:mod:`cohortkit.operators.cells`), and only those in
+cells between several centers are compared one by one. Only those sums cross a shuffle. A center with no points keeps its position. A run stops
 after the first round in which no center moved by more than ``tol`` (that round counts) or after
 ``max_iter`` rounds.
 
@@ -12,13 +13,14 @@ Runs of every size take these rounds. Sums of doubles depend on the order in whi
 merge, so a cluster whose members are those of the round before keeps its center bit for bit, and
 a run stops after the same round however its points are split.
 
-Rounds are committed to the run folder every few rounds, so a stopped job resumes after its last
+Rounds are committed to the run folder at intervals of time, so a stopped job resumes after its last
 committed round, and a lost executor repeats part of one round.
 """
 
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -30,14 +32,15 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import unit_hash
 from cohortkit.functions.vectors import moved_sql, nearest
+from cohortkit.operators.cells import add_nearest, pack
 from cohortkit.sources.storage import fresh_path, materialize
 
 # Center coordinates (summed over runs) shipped to every task by broadcast at a time.
 MAX_BROADCAST_COORDS = 4_000_000
-# Rounds between two commits of the loop state to the run folder.
-ROUNDS_PER_COMMIT = 10
-# Distances one task holds at a time.
-DISTANCE_BLOCK = 4_194_304
+# A stopped job repeats at most this many seconds of rounds, and the one it was in.
+SECONDS_PER_COMMIT = 30.0
+# Center coordinates of uncommitted rounds that the driver holds before it commits them early.
+MAX_PENDING_COORDS = 1_000_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -303,7 +306,7 @@ class _Run:
         return rows, done
 
 
-def _partial_sums(models, max_dim: int, block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _partial_sums(models, max_dim: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task's share of one round: per run and center, the count and sums of its nearest points.
 
     ``models`` is a broadcast of ``{dataset: [(run number, centers)]}``.
@@ -312,34 +315,15 @@ def _partial_sums(models, max_dim: int, block: int) -> Callable[[Iterator[pa.Rec
     def sums_of(batches):
         totals = {}
         for batch in batches:
-            names = batch.column("dataset").dictionary_encode()
-            codes = names.indices.to_numpy()
-            order = np.argsort(codes, kind="stable")
-            edges = np.searchsorted(codes[order], np.arange(len(names.dictionary) + 1))
-            for code, dataset in enumerate(names.dictionary.to_pylist()):
-                rows = pa.array(order[edges[code] : edges[code + 1]])
-                marks = batch.column("mark").take(rows).to_numpy()
-                points = batch.column("features").take(rows).flatten().to_numpy().reshape(len(rows), -1)
-                for run, centers in models.value.get(dataset, []):
-                    k, dim = centers.shape
+            for tile in batch.to_pylist():
+                for run, centers in models.value.get(tile["dataset"], []):
                     if run not in totals:
-                        totals[run] = np.zeros((2, k), dtype="int64"), np.zeros((k, dim))
-                    counts, sums = totals[run]
-                    step = max(1, block // k)
-                    for lo in range(0, len(points), step):
-                        part = points[lo : lo + step]
-                        dist = np.zeros((len(part), k))
-                        for i in range(dim):
-                            dist += np.subtract.outer(part[:, i], centers[:, i]) ** 2
-                        best = dist.argmin(axis=1)
-                        counts[0] += np.bincount(best, minlength=k)
-                        np.add.at(counts[1], best, marks[lo : lo + step])
-                        for i in range(dim):
-                            sums[:, i] += np.bincount(best, weights=part[:, i], minlength=k)
-        for run, (counts, sums) in totals.items():
+                        totals[run] = np.zeros((len(centers), 2), dtype="int64"), np.zeros(centers.shape)
+                    add_nearest(tile, centers, *totals[run])
+        for run, (tallies, sums) in totals.items():
             k, dim = sums.shape
             columns = {"run": np.full(k, run, dtype="int32"), "i": np.arange(k, dtype="int32"),
-                       "n": counts[0], "members": counts[1]}
+                       "n": tallies[:, 0], "members": tallies[:, 1]}
             for i in range(max_dim):
                 columns[f"s{i}"] = sums[:, i] if i < dim else np.zeros(k)
             yield pa.RecordBatch.from_pydict(columns)
@@ -353,7 +337,7 @@ def lloyd(
     tol: float = 0.0,
     max_iter: int = 100,
     folder: str | None = None,
-    rounds_per_commit: int = ROUNDS_PER_COMMIT,
+    seconds_per_commit: float = SECONDS_PER_COMMIT,
 ) -> KMeansRuns:
     """Run every run of ``seeds`` (``run, dataset, cluster_id, center``) to convergence.
 
@@ -384,8 +368,8 @@ def lloyd(
                 state = start.filter(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block)
             left = state.filter(~F.col("done")).collect()
             if left:
-                pts = pts or materialize(spread(marked), "kmeans-points").cache()
-                _run_block(pts, left, runs, block, size["dim"], tol, max_iter, rounds_per_commit)
+                pts = pts or materialize(pack(spread(marked)), "kmeans-tiles").cache()
+                _run_block(pts, left, runs, block, size["dim"], tol, max_iter, seconds_per_commit)
     finally:
         if pts:
             pts.unpersist()
@@ -394,7 +378,7 @@ def lloyd(
 
 def _run_block(
     pts: DataFrame, rows: list[Row], runs: KMeansRuns, block: int, max_dim: int,
-    tol: float, max_iter: int, rounds_per_commit: int,
+    tol: float, max_iter: int, seconds_per_commit: float,
 ) -> None:
     """Iterate one block of runs from their last state until all are done."""
     spark = pts.sparkSession
@@ -404,14 +388,14 @@ def _run_block(
     active = [_Run(found) for found in by_run.values()]
     coords = [f"s{i}" for i in range(max_dim)]
     schema = "run int, i int, n bigint, members bigint, " + ", ".join(f"{c} double" for c in coords)
-    round_no, pending = rows[0]["round"], []
+    round_no, pending, committed = rows[0]["round"], [], time.monotonic()
     while active:
         round_no += 1
         by_dataset: dict[str, list[tuple[int, np.ndarray]]] = {}
         for number, run in enumerate(active):
             by_dataset.setdefault(run.dataset, []).append((number, run.centers))
         models = spark.sparkContext.broadcast(by_dataset)
-        parts = pts.mapInArrow(_partial_sums(models, max_dim, DISTANCE_BLOCK), schema)
+        parts = pts.mapInArrow(_partial_sums(models, max_dim), schema)
         totals = parts.filter("n > 0").groupBy("run", "i").agg(
             *[F.sum(c).alias(c) for c in ["n", "members", *coords]]
         )
@@ -426,9 +410,10 @@ def _run_block(
             if not done:
                 still.append(run)
         active = still
-        if not active or round_no % rounds_per_commit == 0:
+        due = time.monotonic() - committed >= seconds_per_commit or len(pending) * max_dim >= MAX_PENDING_COORDS
+        if due or not active:
             runs.commit(block, round_no, spark.createDataFrame(pending, STATE_SCHEMA))
-            pending = []
+            pending, committed = [], time.monotonic()
 
 
 def run_cost(points: DataFrame, centers: DataFrame) -> DataFrame:

@@ -305,7 +305,7 @@ def test_a_stopped_run_resumes_to_the_same_rows(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(km.KMeansRuns, "commit", stop_after_round_4)
     with pytest.raises(InterruptedError):
-        km.lloyd(points, seeds, folder=folder, rounds_per_commit=2)
+        km.lloyd(points, seeds, folder=folder, seconds_per_commit=0)
     monkeypatch.undo()
     for _ in range(2):
         assert rows_of(km.lloyd(points, seeds, folder=folder).rounds().collect()) == whole
