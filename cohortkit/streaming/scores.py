@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import reduce
 
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from cohortkit.functions.keys import team_of
 from cohortkit.operators.parsing import score_parts
 from cohortkit.plans.common import SCORE_LINES_CTES_SQL, job_dir
+from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import SCORE_LINES, score_lines
 from cohortkit.streaming.common import UpdateLog, drain, stream_table
 
-# Deliveries (distinct arrival times) merged per committed step of the incremental job.
+# Deliveries (distinct arrival times) merged per committed step of the incremental job, at least.
 DELIVERIES_PER_STEP = 8
+# A long backlog is merged in about this many steps, each of which has a fixed cost and reads the score lines.
+STEPS_PER_BACKLOG = 8
 # Parts of each table of counted lines, and consecutive lines of a file that share one.
 SEEN_BUCKETS, BUCKET_LINES = 64, 100_000
 
@@ -121,11 +125,12 @@ def team_mean_incremental(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries_per_step: int = DELIVERIES_PER_STEP,
+    deliveries_per_step: int | None = None,
 ) -> DataFrame:
     """Keep a team-mean table current by merging landed deliveries in arrival order.
 
-    Each step takes the next ``deliveries_per_step`` distinct arrival times, counts the valid
+    Each step takes the next ``deliveries_per_step`` distinct arrival times, by default
+    ``DELIVERIES_PER_STEP`` or, if more are waiting, an even share of the backlog. It counts the valid
     lines not counted before (a re-delivered line is recognised by ``(file, line_no)``),
     merges the per-team sums into the team table, and then commits the step. A step writes its
     counted lines, its team table and the lines it can't read (``quarantine``) to a folder of its
@@ -136,14 +141,16 @@ def team_mean_incremental(
     base = job_dir(spark, out_dir, "team_mean_incremental")
     lines = score_lines(spark, data_dir)
     steps = _committed_steps(spark, base)
+    waiting = lines.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) if steps else lines
+    times = materialize(waiting.select("arrived").distinct(), "arrival-times")
+    per_step = deliveries_per_step or max(DELIVERIES_PER_STEP, math.ceil(times.count() / STEPS_PER_BACKLOG))
     while True:
-        pending = lines.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) if steps else lines
-        next_times = (
-            pending.select("arrived").distinct().orderBy("arrived").limit(deliveries_per_step).collect()
-        )
-        if not next_times:
+        pending, later = lines, times
+        if steps:
+            pending, later = (rows.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) for rows in (lines, times))
+        upto = later.orderBy("arrived").limit(per_step).agg(F.max("arrived").alias("upto")).first()["upto"]
+        if upto is None:
             break
-        upto = next_times[-1]["arrived"]
         folder = f"{base}/steps/{uuid.uuid4().hex}"
         _count_step(spark, pending.filter(F.col("arrived") <= F.lit(upto)), steps, folder)
         seen = _merge_seen(spark, [*(steps[-1]["seen"] if steps else []), (0, f"{folder}/counted")], folder)

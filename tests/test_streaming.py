@@ -46,6 +46,18 @@ def test_incremental_steps_match_the_batch_report(spark, sf_small, out_dir):
     assert rows_of(rerun.collect()) == rows_of(one_by_one.collect())
 
 
+def test_a_long_backlog_takes_few_steps(spark, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(SS, "STEPS_PER_BACKLOG", 2)
+    lines = spark.range(20).selectExpr(
+        "concat('scores/2026-01-01/', id, '.txt') AS file", "0L AS line_no", "concat('1 ', id) AS line",
+        "timestamp_seconds(id) AS arrived",
+    )
+    lines.write.parquet(f"{tmp_path}/score_lines.parquet")
+    (team,) = SS.team_mean_incremental(spark, str(tmp_path), out_dir).collect()
+    assert (team.team, team.n, team.mean_score) == (0, 20, 9.5)
+    assert spark.read.parquet(f"{out_dir}/commits").count() == 2
+
+
 def test_online_centers_absorb_every_valid_point(spark, sf_small, out_dir):
     rows = SPt.kmeans_online_stream(spark, sf_small, out_dir).collect()
     labels = SPt.point_assign_stream(spark, sf_small, out_dir + "-l").collect()
