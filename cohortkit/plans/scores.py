@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import batch_day_of
 from cohortkit.operators.parsing import (
+    copies_together,
     invalid_score_lines,
+    n_line_parts,
     score_parts,
     valid_score_lines,
     with_score_fields,
@@ -156,13 +158,14 @@ def sort_scores_by_id(spark: SparkSession, data_dir: str, out_dir: str | None =
     several tasks; ids never decrease across the output files.
     """
     out = job_dir(spark, out_dir, "sort_scores_by_id")
+    order = ["id", "file", "line_no"]
     # Parse once: the range partitioner's sample, the published sort and the returned sort
     # all read the stored rows.
     rows = materialize(
         valid_score_lines(score_lines(spark, data_dir)).select("id", "score", "file", "line_no"),
         "valid-scores",
     )
-    ordered = rows.orderBy("id", "file", "line_no")
+    ordered = rows.repartitionByRange(n_line_parts(rows), *order).sortWithinPartitions(*order)
     write_delimited(ordered, f"{out}/scores", ["id", "score"])
     return ordered
 
@@ -282,7 +285,7 @@ def _file_stats(lines: DataFrame) -> DataFrame:
     """Per file: batch day, deliveries, first and last arrival, distinct and valid lines, rows."""
     _, _, valid = score_parts("line")
     parsed = lines.select("file", "line_no", "arrived", valid.cast("int").alias("valid"))
-    per_line = parsed.groupBy("file", "line_no").agg(
+    per_line = copies_together(parsed, lines).groupBy("file", "line_no").agg(
         F.count("*").alias("rows"), F.max("valid").alias("valid")
     )
     by_lines = per_line.groupBy("file").agg(
@@ -334,8 +337,10 @@ FROM per_file p JOIN deliveries d USING (file)
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score files whose first arrival (UTC date) is after the batch day in their path."""
     lines = score_lines(spark, data_dir)
-    per_file = lines.groupBy("file").agg(
-        F.min("arrived").alias("first_arrived"), F.countDistinct("line_no").alias("n_lines")
+    arrivals = copies_together(lines.select("file", "line_no", "arrived"), lines)
+    per_line = arrivals.groupBy("file", "line_no").agg(F.min("arrived").alias("first_arrived"))
+    per_file = per_line.groupBy("file").agg(
+        F.min("first_arrived").alias("first_arrived"), F.count("line_no").alias("n_lines")
     )
     with_day = per_file.select(
         "file",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import team_of
+from cohortkit.operators import parsing
 from cohortkit.operators.parsing import valid_score_lines, with_score_fields
 from cohortkit.plans import scores as S
 from tests.conftest import assert_matches_sql
@@ -63,6 +64,13 @@ def test_copies_count_once(spark):
     assert {r.batch_day for r in rows} == {dt.date(2026, 9, 1)}
 
 
+def test_tasks_merge_the_copies_of_few_lines(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "LINES_PER_TASK", 10)
+    valid = valid_score_lines(score_frame(spark, ["1 80"] * 1000))
+    assert valid.rdd.getNumPartitions() == 100
+    assert valid.count() == 1000
+
+
 def test_strict_parse_fails_on_bad_line(spark):
     ok = S.parse_scores(score_frame(spark, ["1 80", "2 70"]), on_error="fail").collect()
     assert sorted(r.id for r in ok) == [1, 2]
