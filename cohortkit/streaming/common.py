@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -74,3 +77,30 @@ class UpdateLog:
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
         )
         return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+class BatchLog:
+    """Sink that keeps what every micro-batch of a stream adds.
+
+    Each micro-batch is stored in a folder of its own, which only its commit makes count. One that is replayed
+    after a failure is stored again, but counts once.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        batch.write.parquet(folder)
+        commit = batch.sparkSession.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def batches(self, spark: SparkSession) -> list[DataFrame]:
+        """The rows of every committed micro-batch."""
+        try:
+            commits = spark.read.parquet(f"{self.path}/commits").collect()
+        except AnalysisException as exc:  # nothing committed yet
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return [spark.read.parquet(folder) for folder in dict(sorted(map(tuple, commits))).values()]

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.keys import team_of
-from cohortkit.operators.parsing import score_parts
+from cohortkit.operators.parsing import copies_together, score_parts
 from cohortkit.plans.common import SCORE_LINES_CTES_SQL, job_dir
 from cohortkit.sources.storage import materialize
 from cohortkit.sources.tables import SCORE_LINES, score_lines
-from cohortkit.streaming.common import UpdateLog, drain, stream_table
+from cohortkit.streaming.common import BatchLog, UpdateLog, drain, stream_table
 
 # Deliveries (distinct arrival times) merged per committed step of the incremental job, at least.
 DELIVERIES_PER_STEP = 8
@@ -25,31 +25,42 @@ STEPS_PER_BACKLOG = 8
 SEEN_BUCKETS, BUCKET_LINES = 64, 100_000
 
 
-def _line_log(spark: SparkSession, data_dir: str, out: str, *wanted: Column) -> UpdateLog:
-    """Stream score lines into a per-line table of ``wanted`` aggregates, beside its first arrival.
+def _streamed_lines(spark: SparkSession, data_dir: str, out: str, *wanted: Column) -> DataFrame:
+    """Stream score lines and return a row per line: ``wanted``, beside its first arrival.
 
-    These are all that the stream's state keeps of a line; they may use ``valid``, 1 for a readable line.
+    ``wanted`` are aggregates of ``line``, ``copies`` and ``valid`` (1 for a readable line) under the same names, so
+    that they also merge their own results. Each micro-batch adds a row for each of its lines to a log. The log
+    is all that a restarted stream has to know of earlier lines, so no line has to stay in memory.
     """
     stream = stream_table(spark, data_dir, SCORE_LINES)
     _, _, valid = score_parts("line")
-    per_line = stream.withColumn("valid", valid.cast("int")).groupBy("file", "line_no").agg(
-        F.min("arrived").alias("first_arrived"), *wanted
+    rows = stream.select(
+        "file", "line_no", "line", F.col("arrived").alias("first_arrived"),
+        F.lit(1).cast("bigint").alias("copies"), valid.cast("int").alias("valid"),
     )
-    log = UpdateLog(f"{out}/lines")
-    drain(per_line.writeStream.outputMode("update").foreachBatch(log.write), f"{out}/checkpoints/lines")
-    return log
+
+    def merged(lines: DataFrame) -> DataFrame:
+        return copies_together(lines, lines).groupBy("file", "line_no").agg(
+            F.min("first_arrived").alias("first_arrived"), *wanted
+        )
+
+    log = BatchLog(f"{out}/lines")
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: log.write(merged(batch), batch_id))
+    drain(writer, f"{out}/checkpoints/lines")
+    batches = log.batches(spark)
+    if len(batches) == 1:
+        return batches[0]
+    return merged(reduce(DataFrame.unionByName, batches) if batches else spark.createDataFrame([], rows.schema))
 
 
 def score_line_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exactly one row per line of each score file from the at-least-once stream of lines.
 
-    Returns ``file, line_no, line, first_arrived, copies``. The seen-line state lives in the
-    stream checkpoint, so a restarted stream counts no row twice.
+    Returns ``file, line_no, line, first_arrived, copies``. The lines seen so far are
+    kept in a log, in which every micro-batch counts once, so a restarted stream counts no row twice.
     """
     out = job_dir(spark, out_dir, "score_line_dedup")
-    log = _line_log(spark, data_dir, out, F.min("line").alias("line"), F.count("*").alias("copies"))
-    schema = "file string, line_no bigint, first_arrived timestamp, line string, copies bigint"
-    lines = log.current(spark, ["file", "line_no"], schema)
+    lines = _streamed_lines(spark, data_dir, out, F.min("line").alias("line"), F.sum("copies").alias("copies"))
     return lines.select("file", "line_no", "line", "first_arrived", "copies")
 
 
@@ -98,8 +109,7 @@ def arrival_hour_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     hour_log = UpdateLog(f"{out}/hours")
     drain(hours.writeStream.outputMode("update").foreachBatch(hour_log.write), f"{out}/checkpoints/hours")
-    log = _line_log(spark, data_dir, out, F.max("valid").alias("valid"))
-    lines = log.current(spark, ["file", "line_no"], "file string, line_no bigint, first_arrived timestamp, valid int")
+    lines = _streamed_lines(spark, data_dir, out, F.max("valid").alias("valid"))
     new = lines.groupBy(F.window("first_arrived", "1 hour").start.alias("window_start")).agg(
         F.count("*").alias("n_new"), F.sum("valid").cast("bigint").alias("n_new_valid")
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortkit.operators.parsing import valid_score_lines
@@ -101,6 +104,29 @@ def test_incremental_job_survives_a_stop_inside_a_step(spark, sf_small, out_dir,
     assert_matches_sql(resumed, SS.TEAM_MEAN_INCREMENTAL_SQL, sf_small)
 
 
+@pytest.mark.parametrize("name,want", [
+    ("score_line_dedup", [("a.txt", i, f"{i} 5", 0, 2) for i in range(3)]),
+    ("arrival_hour_counts", [(0, 3, 3, 3), (3600, 3, 0, 0)]),
+])
+def test_lines_seen_earlier_live_in_no_state_store(spark, out_dir, tmp_path, monkeypatch, name, want):
+    """Lines that come again in a later run count once, also when every batch is handed over twice."""
+    handler = DataStreamWriter.foreachBatch
+
+    def twice(self, absorb):
+        return handler(self, lambda batch, batch_id: [absorb(batch, batch_id) for _ in range(2)] and None)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", twice)
+    for hour in (1, 0):  # the copy that arrived first is streamed last
+        lines = spark.range(3).selectExpr(
+            "'a.txt' AS file", "id AS line_no", "concat(id, ' 5') AS line", f"timestamp_seconds({hour} * 3600) AS arrived"
+        )
+        lines.coalesce(1).write.mode("append").parquet(f"{tmp_path}/score_lines.parquet")
+        found = getattr(SS, name)(spark, str(tmp_path), out_dir)
+    seconds = [F.unix_timestamp(c).alias(c) if kind == "timestamp" else c for c, kind in found.dtypes]
+    assert sorted(map(tuple, found.select(*seconds).collect())) == want
+    assert not (Path(out_dir) / "checkpoints/lines/state").exists()
+
+
 def test_a_replayed_batch_moves_no_center(spark, sf_small, out_dir, monkeypatch):
     """Every batch is handed over twice, as after a stop before its commit."""
     once = rows_of(SPt.kmeans_online_stream(spark, sf_small, out_dir).collect())
