@@ -37,6 +37,8 @@ from cohortkit.sources.storage import fresh_path, materialize
 
 # Center coordinates (summed over runs) shipped to every task by broadcast at a time.
 MAX_BROADCAST_COORDS = 4_000_000
+# Bytes of packed coordinates in a task; Python gets all tiles of a task at once.
+TASK_BYTES = 32_000_000
 # A stopped job repeats at most this many seconds of rounds, and the one it was in.
 SECONDS_PER_COMMIT = 30.0
 # Center coordinates of uncommitted rounds that the driver holds before it commits them early.
@@ -315,7 +317,8 @@ def _partial_sums(models, max_dim: int) -> Callable[[Iterator[pa.RecordBatch]],
     def sums_of(batches):
         totals = {}
         for batch in batches:
-            for tile in batch.to_pylist():
+            for at in range(batch.num_rows):
+                tile = batch.slice(at, 1).to_pylist()[0]
                 for run, centers in models.value.get(tile["dataset"], []):
                     if run not in totals:
                         totals[run] = np.zeros((len(centers), 2), dtype="int64"), np.zeros(centers.shape)
@@ -368,7 +371,7 @@ def lloyd(
                 state = start.filter(F.pmod(F.xxhash64("run"), F.lit(blocks)) == block)
             left = state.filter(~F.col("done")).collect()
             if left:
-                pts = pts or materialize(pack(spread(marked)), "kmeans-tiles").cache()
+                pts = pts or _dealt(materialize(pack(spread(marked)), "kmeans-tiles")).cache()
                 _run_block(pts, left, runs, block, size["dim"], tol, max_iter, seconds_per_commit)
     finally:
         if pts:
@@ -376,6 +379,13 @@ def lloyd(
     return runs
 
 
+def _dealt(tiles: DataFrame) -> DataFrame:
+    """``tiles`` in so many partitions that none holds much more than ``TASK_BYTES`` of coordinates."""
+    size = tiles.agg(F.sum(F.length("points"))).first()[0] or 0
+    parts = math.ceil(size / TASK_BYTES)
+    return tiles.repartition(parts) if parts > tiles.rdd.getNumPartitions() else tiles
+
+
 def _run_block(
     pts: DataFrame, rows: list[Row], runs: KMeansRuns, block: int, max_dim: int,
     tol: float, max_iter: int, seconds_per_commit: float,

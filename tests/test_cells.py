@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cohortkit.operators import cells
+from cohortkit.operators import kmeans as km
 
 
 def tile_of(points, marks):
@@ -52,3 +53,11 @@ def test_a_dataset_in_many_tiles(spark, monkeypatch):
     assert len(tiles) > 4
     marks = {name: [m for t in tiles if t.dataset == name for m in np.frombuffer(t.marks, np.int64)] for name in "ab"}
     assert sorted(marks["a"] + marks["b"]) == list(range(500)) and all(m % 3 == 0 for m in marks["b"])
+
+
+def test_tasks_get_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(km, "TASK_BYTES", 100)
+    tiles = spark.range(50).coalesce(1).selectExpr("id", "cast(repeat('x', 100) AS binary) AS points")
+    dealt = km._dealt(tiles)
+    assert dealt.rdd.getNumPartitions() == 50
+    assert dealt.count() == 50
