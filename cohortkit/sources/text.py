@@ -115,7 +115,7 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     Spark's text source has no row index. Each file split is read by one task in file order,
     so a row's position inside its split is its offset from the split's first row id; a
     split's first line number is the count of lines in the earlier splits of the same file.
-    Only one row per split goes through a window, never the lines themselves. ``name`` takes
+    Only one row per split goes through a window or to other tasks, never the lines themselves. ``name`` takes
     the partition column of that name when the folder is partitioned by it (as center files
     written by ``write_centers`` are), else the file path. ``arrived`` is when the file was last modified.
     """
@@ -140,6 +140,7 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     offsets = blocks.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return numbered.join(offsets, ["_path", "_block"]).select(
+    # Broadcast, as a shuffle by split would bring all lines of a long file to a few tasks in every read.
+    return numbered.join(F.broadcast(materialize(offsets, "line-offsets")), ["_path", "_block"]).select(
         name, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line", "arrived"
     )

@@ -49,6 +49,17 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
         assert r.file.endswith(f"p{f}.txt") and r.line_no == int(i)
 
 
+def test_numbering_lines_shuffles_none_of_them(spark, tmp_path, capsys):
+    (tmp_path / "long.txt").write_text("".join(f"{i}\n" for i in range(100)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send around
+    try:
+        scan_line_table(spark, str(tmp_path / "long.txt")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_centers_round_trip(spark, tmp_path):
     centers = spark.createDataFrame(
         [("a", 1, [0.5, -2.0]), ("a", 0, [2 / 3, 1e7]), ("b", 0, [1.0, 2.0, 3.0])],
