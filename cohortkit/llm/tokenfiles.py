@@ -18,6 +18,8 @@ from cohortkit.llm.tokens import Remembering
 
 #: Ids of one block; a longer document gets a block of its own.
 BLOCK_IDS = 2_000_000
+#: Bytes of the words and ids that a Python worker remembers from task to task.
+WORD_BYTES = 200_000_000
 #: Stands for a null key.
 NO_KEY = -(1 << 63)
 FIELDS = (
@@ -117,9 +119,15 @@ def write_token_files(
     """
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
+    # A Python worker has one copy of a broadcast value for all its tasks, so they share the words met before.
+    shared = docs.sparkSession.sparkContext.broadcast({})
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(encode_words, Tokenizer.from_str(tokenizer))
-        encoder = Remembering(lambda text: text.replace("\n", " ").split(" "), encode)
+        kept = shared.value
+        if "encoder" not in kept:
+            encode = partial(encode_words, Tokenizer.from_str(tokenizer))
+            kept["encoder"] = Remembering(lambda text: text.replace("\n", " ").split(" "), encode, WORD_BYTES)
+        encoder = kept["encoder"]
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         number = start = held = 0
         keys: list[int] = []
@@ -141,6 +149,7 @@ def write_token_files(
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).cast("string").alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
     ordered.mapInArrow(blocks, FIELDS).write.parquet(path)
+    shared.destroy()
 
 
 def _documents(block: dict, wanted: np.ndarray) -> Iterator[tuple[int, int, bytes]]:

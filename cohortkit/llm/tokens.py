@@ -121,11 +121,19 @@ class MergeReplay:
 
 
 class Remembering:
-    """Encodes texts piece by piece, each distinct piece once while it is remembered."""
+    """Encodes texts piece by piece, each distinct piece once while it is remembered.
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]]):
-        self.split, self.encode = split, encode
+    When the pieces since the last time fill half of ``limit`` bytes, those before them are forgotten. So pieces
+    that keep coming back stay. The default is ``REMEMBERED_BYTES``.
+    """
+
+    def __init__(
+        self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]],
+        limit: int | None = None,
+    ):
+        self.split, self.encode, self.limit = split, encode, limit or REMEMBERED_BYTES
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
     def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -140,12 +148,14 @@ class Remembering:
         yield from self._encoded(held)
 
     def _encoded(self, texts: list[list[str]]) -> list[bytes]:
-        known = self.known
-        if self.size > REMEMBERED_BYTES:
-            known.clear()
-            self.size = 0
+        if self.size > self.limit / 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        known, older = self.known, self.older
+        missing = set().union(*texts).difference(known)
+        again = [piece for piece in missing if piece in older]
+        self._remember(again, [older[piece] for piece in again])
         group, chars = [], 0
-        for piece in set().union(*texts).difference(known):
+        for piece in missing.difference(again):
             group.append(piece)
             chars += len(piece)
             if chars >= TOGETHER_CHARS:
@@ -155,7 +165,9 @@ class Remembering:
         return [b"".join(map(known.__getitem__, text)) for text in texts]
 
     def _learn(self, pieces: list[str]) -> None:
-        found = list(self.encode(pieces))
+        self._remember(pieces, list(self.encode(pieces)))
+
+    def _remember(self, pieces: list[str], found: list[bytes]) -> None:
         self.known.update(zip(pieces, found))
         self.size += sum(map(len, pieces)) + sum(map(len, found)) + PIECE_BYTES * len(pieces)
 

@@ -57,3 +57,16 @@ def test_encoder_forgets_by_size(monkeypatch):
     texts = [f"w{i} x{i} w{i // 2}" for i in range(200)]
     assert [found.decode() for found in encoder(texts)] == ["".join(text.split()) for text in texts]
     assert encoder.size < 2000 and max(sizes) < 20
+
+
+def test_encoder_keeps_recurring_pieces(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 5)
+    met = []
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        met.extend(pieces)
+        return [piece.encode() for piece in pieces]
+
+    encoder = tokens.Remembering(str.split, encode, limit=2000)
+    assert [*encoder(f"often w{i}" for i in range(100))][-1] == b"oftenw99"
+    assert met.count("often") == 1 and len(encoder.known) + len(encoder.older) < 20
