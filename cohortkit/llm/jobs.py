@@ -140,7 +140,8 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | N
     with open(f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
         rules = file.read()
     path = fresh_path(spark, "token-files")
-    tokenfiles.write_token_files(_table(spark, data_dir, "documents"), path, rules, end_id=1)
+    docs = _table(spark, data_dir, "documents")
+    tokenfiles.write_token_files(docs, path, rules, end_id=1, simplify=tokenfiles.ignore_case_and_marks)
     return tokenfiles.read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkit.llm.shingles import mix
-from cohortkit.llm.tokens import Remembering
+from cohortkit.llm.tokens import SLICE_CHARS, PieceIds
 
 #: Ids of one block; a longer document gets a block of its own.
 BLOCK_IDS = 2_000_000
@@ -104,15 +105,56 @@ def encode_words(rules: Tokenizer, words: list[str]) -> Iterator[bytes]:
         yield from (ids[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:]))
 
 
+def encode_texts(
+    texts: pa.Array, words: PieceIds, simplify: Callable[[pa.Array], pa.Array] | None = None
+) -> Iterator[bytes]:
+    """Ids of every text as little-endian unsigned 32-bit integers, put together from those of its words.
+
+    Arrow cuts the texts and numbers their distinct words, so Python sees each word of a slice of texts once.
+    """
+    texts = texts.fill_null("")
+    if simplify:
+        texts = simplify(texts)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    at = 0
+    while at < len(texts):
+        held = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, held + SLICE_CHARS, "right")))
+        cut = pc.split_pattern(pc.replace_substring(texts.slice(at, stop - at), "\n", " "), " ")
+        found = cut.flatten().dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(words.of(set(distinct)).__getitem__, distinct))
+        sizes = np.array(list(map(len, ids))) // 4
+        places, codes = np.cumsum(sizes) - sizes, found.indices.to_numpy()
+        after = np.cumsum(sizes[codes])
+        moved = np.repeat(places[codes] - after + sizes[codes], sizes[codes])
+        made = np.frombuffer(b"".join(ids), "<u4")[moved + np.arange(len(moved))]
+        edges = np.append(0, after)[cut.offsets.to_numpy()].tolist()
+        yield from (made[a:b].tobytes() for a, b in zip(edges, edges[1:]))
+        at = stop
+
+
+def ignore_case_and_marks(texts: pa.Array) -> pa.Array:
+    """Texts with fewer distinct words and the same ids, for a tokenizer that ignores case and cuts before marks.
+
+    A-Z become small, and a space parts them from a mark that follows. Texts with combining characters, which join
+    some letters only when these are small, or with what may be a special token keep their case.
+    """
+    small = pc.if_else(pc.match_substring_regex(texts, r"\p{M}|<\|"), texts, pc.ascii_lower(texts))
+    return pc.replace_substring_regex(small, r"([A-Za-z])([.,;:!?)])", r"\1 \2")
+
+
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+    simplify: Callable[[pa.Array], pa.Array] | None = None,
 ) -> None:
     """Encode every text and write the ids to a new folder ``path`` in ascending order of ``id_col``.
 
     ``tokenizer`` is the JSON definition of a tokenizer that doesn't look across spaces and line
     feeds. No special tokens are added but ``end_id`` after every document. A null text has only
     the end id, a null id comes first, and rows with equal ids follow each other. Other columns
-    aren't written.
+    aren't written. Each distinct word is encoded once while it is remembered, so ``simplify`` can save time: it
+    turns texts into others that have the same ids but fewer distinct words.
 
     A file row is a block: the ids of some documents in a row, two bytes each where the vocabulary
     allows it and four otherwise, their keys and lengths, and the index from key to place.
@@ -124,17 +166,14 @@ def write_token_files(
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
-        if "encoder" not in kept:
-            encode = partial(encode_words, Tokenizer.from_str(tokenizer))
-            kept["encoder"] = Remembering(lambda text: text.replace("\n", " ").split(" "), encode, WORD_BYTES)
-        encoder = kept["encoder"]
+        if "words" not in kept:
+            kept["words"] = PieceIds(partial(encode_words, Tokenizer.from_str(tokenizer)), WORD_BYTES)
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         number = start = held = 0
         keys: list[int] = []
         ids: list[bytes] = []
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch.column(1))
-            for key, found in zip(batch.column(0).to_pylist(), encoder(texts)):
+            for key, found in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1), kept["words"], simplify)):
                 keys.append(NO_KEY if key is None else key)
                 ids.append(found + end)
                 held += len(ids[-1]) // 4

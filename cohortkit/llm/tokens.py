@@ -120,38 +120,24 @@ class MergeReplay:
         return ids[:-1]
 
 
-class Remembering:
-    """Encodes texts piece by piece, each distinct piece once while it is remembered.
+class PieceIds:
+    """Ids of pieces of text, each encoded once while it is remembered.
 
     When the pieces since the last time fill half of ``limit`` bytes, those before them are forgotten. So pieces
     that keep coming back stay. The default is ``REMEMBERED_BYTES``.
     """
 
-    def __init__(
-        self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]],
-        limit: int | None = None,
-    ):
-        self.split, self.encode, self.limit = split, encode, limit or REMEMBERED_BYTES
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int | None = None):
+        self.encode, self.limit = encode, limit or REMEMBERED_BYTES
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.size = 0
 
-    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of every text as little-endian unsigned 32-bit integers."""
-        held, chars = [], 0
-        for text in texts:
-            held.append(self.split(text))
-            chars += len(text)
-            if chars >= SLICE_CHARS:
-                yield from self._encoded(held)
-                held, chars = [], 0
-        yield from self._encoded(held)
-
-    def _encoded(self, texts: list[list[str]]) -> list[bytes]:
+    def of(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids by piece, as little-endian unsigned 32-bit integers, for these pieces and others."""
         if self.size > self.limit / 2:
             self.older, self.known, self.size = self.known, {}, 0
-        known, older = self.known, self.older
-        missing = set().union(*texts).difference(known)
+        missing, older = pieces.difference(self.known), self.older
         again = [piece for piece in missing if piece in older]
         self._remember(again, [older[piece] for piece in again])
         group, chars = [], 0
@@ -162,7 +148,7 @@ class Remembering:
                 self._learn(group)
                 group, chars = [], 0
         self._learn(group)
-        return [b"".join(map(known.__getitem__, text)) for text in texts]
+        return self.known
 
     def _learn(self, pieces: list[str]) -> None:
         self._remember(pieces, list(self.encode(pieces)))
@@ -172,6 +158,32 @@ class Remembering:
         self.size += sum(map(len, pieces)) + sum(map(len, found)) + PIECE_BYTES * len(pieces)
 
 
+class Remembering(PieceIds):
+    """Encodes texts piece by piece, each distinct piece once while it is remembered."""
+
+    def __init__(
+        self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[bytes]],
+        limit: int | None = None,
+    ):
+        super().__init__(encode, limit)
+        self.split = split
+
+    def __call__(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        held, chars = [], 0
+        for text in texts:
+            held.append(self.split(text))
+            chars += len(text)
+            if chars >= SLICE_CHARS:
+                yield from self._encoded(held)
+                held, chars = [], 0
+        yield from self._encoded(held)
+
+    def _encoded(self, texts: list[list[str]]) -> list[bytes]:
+        known = self.of(set().union(*texts))
+        return [b"".join(map(known.__getitem__, text)) for text in texts]
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most :data:`BATCH_ROWS`."""
     for batch in batches:

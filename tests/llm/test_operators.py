@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -210,6 +211,21 @@ def test_token_files(spark, tmp_path, monkeypatch):
     assert [r.doc_id for r in tokenfiles.read_token_files(spark, path, [9, 12345]).collect()] == [9]
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    library, met = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), []
+
+    def encode(words: list[str]) -> list[bytes]:
+        met.extend(words)
+        return list(tokenfiles.encode_words(library, words))
+
+    # Made up for the test: marks, combining characters and a special token next to capitals.
+    texts = ["Dog dog. DOG, (dog)", None, "", "H\u0331 A\u0301. I\u0307,", "<|ENDOFTEXT|> <|endoftext|>.", "It's.'s a:B\n,,C..d"]
+    found = tokenfiles.encode_texts(pa.array(texts), tokens.PieceIds(encode), tokenfiles.ignore_case_and_marks)
+    for ids, text in zip(found, texts, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert [word for word in met if "dog" in word.lower()] in (["dog", "(dog"], ["(dog", "dog"])
+
+
 def test_keyed_access_skips_other_token_files(spark, tmp_path):
     rules, path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", str(tmp_path / "tokens")
     with open(rules, encoding="utf-8") as file:
