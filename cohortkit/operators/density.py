@@ -5,9 +5,12 @@ within the radius of each other share a cluster, and other points join the close
 
 Equal points are one *place* with a count. Places fall into cells so small that all points of a cell are near
 each other. So a cell with ``min_points`` points is core as a whole, only the few places of thinner cells
-look at their surroundings, and clusters are connected components of cells. Two cells are linked by comparing
-ever smaller parts of them, and only as long as the distance between these leaves it open. However many
-points a cell holds, its points are never paired with each other.
+look at their surroundings, and clusters are connected components of cells. Cells side by side are linked first,
+by one point of each. That joins most of a cluster, and only cells of different groups are then compared closely:
+by ever smaller parts of them, as long as the distance between these leaves it open and the groups are still apart.
+However many points a cell holds, its points are never paired with each other.
+
+Points and cells meet their neighbours in blocks wider than the search, so each is copied into few of them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from cohortkit.sources.storage import materialize
 MARGIN = 1e-6
 # Halvings of a cell after which its parts are smaller than the rounding of a distance.
 MAX_HALVINGS = 45
+# Cells along the side of a block in which cells meet.
+BLOCK_CELLS = 4
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -36,7 +41,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     """
     places = materialize(_places(points, radius, min_points), "density-places")
     thin = places.where(~F.col("full"))
-    around = _near(thin, places.select("dataset", "cell", F.col("features").alias("other"), "n"), radius)
+    around = _near(thin, places.select("dataset", F.col("features").alias("other"), "n"), radius)
     dense = around.groupBy("dataset", "features").agg(F.sum("n").alias("n_near")).where(F.col("n_near") >= min_points)
     judged = places.join(dense, ["dataset", "features"], "left").select(
         *[c for c in places.columns if c != "full"], (F.col("full") | F.col("n_near").isNotNull()).alias("is_core")
@@ -44,7 +49,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     judged = materialize(judged, "density-cores")
     core = materialize(_clustered(judged.where("is_core"), radius), "density-clusters")
 
-    others = core.select("dataset", "cell", F.col("features").alias("other"), "cluster_id")
+    others = core.select("dataset", F.col("features").alias("other"), "cluster_id")
     edge = _near(judged.where(~F.col("is_core")), others, radius).groupBy("dataset", "features").agg(
         F.min(F.struct("sq_dist", "cluster_id"))["cluster_id"].alias("cluster_id")
     )
@@ -78,85 +83,128 @@ def _grid(vector: str, low: str, high: str) -> Column:
 
 
 def _near(places: DataFrame, others: DataFrame, radius: float) -> DataFrame:
-    """Pairs of ``places`` and ``others`` (``dataset, cell, other, ...``) within the radius, with ``sq_dist``."""
-    reach = radius * (1 + MARGIN)
-    cells = _grid("features", f"floor((x - {reach!r}D) / side)", f"floor((x + {reach!r}D) / side)")
+    """Pairs of ``places`` and ``others`` (``dataset, other, ...``) within the radius, with ``sq_dist``."""
+    reach, width = radius * (1 + MARGIN), 2 * radius
+    blocks = _grid("features", f"floor((x - {reach!r}D) / {width!r}D)", f"floor((x + {reach!r}D) / {width!r}D)")
     return (
-        places.select("dataset", "features", F.explode(cells).alias("cell"))
-        .join(others, ["dataset", "cell"])
+        places.select("dataset", "features", F.explode(blocks).alias("block"))
+        .join(others.withColumn("block", F.expr(f"transform(other, x -> floor(x / {width!r}D))")), ["dataset", "block"])
+        .where(_beside("features", "other", f"{reach!r}D"))
         .withColumn("sq_dist", F.expr(sq_dist_sql("features", "other")))
         .where(F.col("sq_dist") <= radius * radius)
     )
 
 
+def _beside(a: str, b: str, reach: str) -> Column:
+    """Whether the first two coordinates differ by at most ``reach``; spares most pairs the full distance."""
+    first, second = (f"abs(get({a}, {i}) - get({b}, {i})) <= {reach}" for i in (0, 1))
+    return F.expr(f"{first} and coalesce({second}, true)")
+
+
 # --------------------------------------------------------------------------- links between cells
 
 
 def _clustered(core: DataFrame, radius: float) -> DataFrame:
     """Core places with their ``cluster_id``."""
-    cells = core.groupBy("dataset", "cell").agg(F.min("line_no").alias("first_line"))
-    core = materialize(core.join(cells, ["dataset", "cell"]), "density-cells")
-    named = [F.struct("dataset", F.col(end).alias("line_no")).alias(end) for end in ("a", "b")]
-    found = connected_components(_links(core, radius).select(*named)).select(
-        F.col("node.dataset").alias("dataset"),
-        F.col("node.line_no").alias("first_line"),
-        F.col("component.line_no").alias("lowest"),
+    cells = materialize(
+        core.groupBy("dataset", "cell").agg(F.min("line_no").alias("first_line"), F.min("features").alias("place")),
+        "density-cells",
+    )
+    next_cells = F.expr("transform(cell, (c, i) -> transform(cell, (x, j) -> if(i = j, x + 1, x)))")
+    ahead = cells.select(
+        "dataset", F.col("first_line").alias("a"), F.col("place").alias("a_place"), F.explode(next_cells).alias("cell")
     )
-    return core.join(found, ["dataset", "first_line"], "left").select(
-        "dataset", "features", "cell", F.coalesce("lowest", "first_line").alias("cluster_id")
+    beside = (
+        ahead.join(cells, ["dataset", "cell"])
+        .where(F.expr(sq_dist_sql("a_place", "place")) <= radius * radius)
+        .select("dataset", "a", F.col("first_line").alias("b"))
+    )
+    cells = _merged(cells.select("dataset", "cell", F.col("first_line").alias("group")), "group", _groups(beside))
+    core = materialize(core.join(cells, ["dataset", "cell"]), "density-groups")
+    return _merged(core, "group", _close_groups(core, radius)).select(
+        "dataset", "features", F.col("group").alias("cluster_id")
+    )
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """Every line that ``links`` (``dataset, a, b``) connect to a lower one: ``dataset, line, lowest``."""
+    named = [F.struct("dataset", F.col(end).alias("line")).alias(end) for end in ("a", "b")]
+    return connected_components(links.select(*named)).select(
+        "node.dataset", "node.line", F.col("component.line").alias("lowest")
+    )
+
+
+def _merged(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    """``rows`` with the lines in ``column`` replaced by the lowest ones of their groups."""
+    return (
+        rows.join(groups.withColumnRenamed("line", column), ["dataset", column], "left")
+        .withColumn(column, F.coalesce("lowest", column))
+        .drop("lowest")
     )
 
 
 def _parts(core: DataFrame, halvings: int) -> DataFrame:
     """The parts of all cells after some halvings of their sides, each with one of its places."""
     part = F.expr(f"transform(features, x -> floor(x / side * {2.0 ** halvings!r}D))")
-    parts = core.groupBy("dataset", "first_line", "side", part.alias("part")).agg(
+    return core.groupBy("dataset", "group", "side", part.alias("part")).agg(
         F.min("features").alias("place"), (F.min("features") == F.max("features")).alias("single")
     )
-    return parts.withColumn("parent", F.expr("transform(part, p -> shiftright(p, 1))"))
 
 
-def _links(core: DataFrame, radius: float) -> DataFrame:
-    """Pairs of cells with core points near each other: ``dataset, a, b``, the first core lines of both."""
+def _close_groups(core: DataFrame, radius: float) -> DataFrame:
+    """Groups of cells with core points near each other, as ``_groups`` gives them."""
     parts = _parts(core, 0)
     step = f"cast(floor(sqrt(size(part)) * {1 + 2 * MARGIN!r}D) + 1 as bigint)"
-    ahead = parts.select("dataset", "side", _end("a"), F.explode(_grid("part", f"x - {step}", f"x + {step}")).alias("part"))
-    pairs = ahead.where("part > a.part").join(parts.select("dataset", "part", _end("b")), ["dataset", "part"]).drop("part")
-    links = None
+    block = f"floor({{}} / {BLOCK_CELLS})"
+    around = _grid("part", block.format(f"(x - {step})"), block.format(f"(x + {step})"))
+    ahead = parts.select(
+        "dataset", "side", F.col("group").alias("a_group"), _end("a"), F.expr(step).alias("step"),
+        F.explode(around).alias("block"),
+    )
+    own = F.expr(f"transform(part, x -> {block.format('x')})").alias("block")
+    pairs = (
+        ahead.join(parts.select("dataset", F.col("group").alias("b_group"), _end("b"), own), ["dataset", "block"])
+        .where("a_group < b_group")
+        .where(_beside("a.part", "b.part", "step"))
+        .drop("block", "step")
+    )
+    links = groups = None
     for halvings in range(1, MAX_HALVINGS + 2):
         compared = materialize(_compared(pairs, radius, halvings - 1), "density-pairs")
-        near = compared.where("near").select("dataset", F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
-        links = near if links is None else links.unionByName(near)
-        # A pair of cells needs only one pair of near points.
-        left = compared.where("not near and not (a.single and b.single)").join(
-            near.select("dataset", F.col("a").alias("a_line"), F.col("b").alias("b_line")),
-            (compared["dataset"] == near["dataset"]) & (F.col("a.line") == F.col("a_line")) & (F.col("b.line") == F.col("b_line")),
-            "left_anti",
-        )
+        near = compared.where("near").select("dataset", F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+        if groups is None or not near.isEmpty():
+            links = near if links is None else links.unionByName(near)
+            groups = _groups(links)
+        # Groups that are linked, be it through others, need no further look.
+        left = compared.where("not near and not (a.single and b.single)")
+        for end in ("a_group", "b_group"):
+            left = _merged(left, end, groups)
+        left = left.where("a_group <> b_group")
         if left.isEmpty():
             break
-        parts = _parts(core, halvings)
+        inner = _parts(core, halvings).withColumn("parent", F.expr("transform(part, p -> shiftright(p, 1))"))
         pairs = left
         for end in ("a", "b"):
-            inner = parts.select("dataset", F.col("first_line").alias("line"), "parent", _end("inner"))
             pairs = (
-                pairs.withColumns({"line": F.col(f"{end}.line"), "parent": F.col(f"{end}.part")})
+                pairs.withColumn("parent", F.col(f"{end}.part"))
                 .drop(end)
-                .join(inner, ["dataset", "line", "parent"])
-                .withColumnRenamed("inner", end)
-                .drop("line", "parent")
+                .join(inner.select("dataset", "parent", _end(end)), ["dataset", "parent"])
+                .drop("parent")
             )
-    return links
+    return groups
 
 
 def _end(name: str) -> Column:
-    return F.struct(F.col("first_line").alias("line"), "part", "place", "single").alias(name)
+    return F.struct("part", "place", "single").alias(name)
 
 
 def _compared(pairs: DataFrame, radius: float, halvings: int) -> DataFrame:
     """Pairs of parts that can hold near points, and whether the places they carry are ``near``."""
     gap = "aggregate(zip_with(a.part, b.part, (p, q) -> greatest(abs(p - q) - 1, 0)), 0D, (s, g) -> s + g * g)"
     widest = (radius * (1 + MARGIN) * 2.0**halvings) ** 2
-    return pairs.where(F.expr(f"{gap} * side * side") <= widest).select(
-        "dataset", "side", "a", "b", (F.expr(sq_dist_sql("a.place", "b.place")) <= radius * radius).alias("near")
+    near = F.expr(sq_dist_sql("a.place", "b.place")) <= radius * radius
+    return (
+        pairs.where(F.expr(f"{gap} * side * side") <= widest)
+        .withColumn("near", near)
+        .where("near or not (a.single and b.single)")
     )

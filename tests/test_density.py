@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cohortkit.operators import density
 from cohortkit.operators.density import density_clusters
 from cohortkit.plans import cluster_quality
+from cohortkit.sources.storage import materialize
 
 FIELDS = "dataset string, line_no bigint, features array<double>"
 
@@ -76,6 +78,22 @@ def test_like_all_pairs(spark, datasets, shift):
     assert got["between"][6] == (False, 1)
 
 
+def test_neighbouring_cells_of_a_cluster_are_not_all_paired(spark, monkeypatch):
+    points = np.random.default_rng(3).integers(-40, 40, (4000, 3)).astype(float)
+    rows = [("cloud", i, p) for i, p in enumerate(points.tolist())]
+    stored = []
+
+    def counted(df, name):
+        table = materialize(df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(density, "materialize", counted)
+    got = labels(density_clusters(spark.createDataFrame(rows, FIELDS), 10.0, 5))["cloud"]
+    assert got == plain(dict(enumerate(points.tolist())), 10.0, 5)
+    assert max(stored) <= len(rows)
+
+
 def test_no_points(spark):
     assert density_clusters(spark.createDataFrame([], FIELDS), 10.0, 5).collect() == []
 
