op8_pseudonyms: try the number rules only where a number can start

Symptom: Replacing personal data took 598 CPU seconds per GB of documents, nearly all of it on text that holds none.
Evidence: Searching with the pattern for numbers alone took 11 of the 13 seconds of a profiled run, because every character was tried against each of its rules.
Fix: All rules but the one for secrets start with a digit, a plus sign or a bracket; the pattern now checks for these before it tries the rules. It finds the same matches.
Effect: at 0.6 GB of input CPU 781 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 62 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5982 -> 1342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 148 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 211 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -39,7 +39,10 @@ COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{
 SECRET = (
     r"""(?=[0-9A-Fa-f]{16})(?<=(?i:token|secret|password|key)["']{0,1}\s{0,2}[=:]\s{0,2}["']{0,1})[0-9A-Fa-f]{16,128}(?![0-9A-Za-z])"""
 )
-NUMBERS = "|".join([SECRET, ADDRESS, DATE, CARD, SOCIAL, PHONE])
+#: All of these start with a digit, a plus sign or a bracket. :data:`NUMBERS` looks for that first, so that most
+#: characters of a text are passed over without trying each rule.
+NUMBER_RULES = [ADDRESS, DATE, CARD, SOCIAL, PHONE]
+NUMBERS = rf"{SECRET}|(?=[\d+(])(?:{'|'.join(NUMBER_RULES)})"
 
 
 def secret_key() -> str:

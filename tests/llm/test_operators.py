@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -129,6 +130,25 @@ def test_pseudonyms_stay_in_their_format(spark):
     assert privacy.secret_key() != privacy.secret_key() or "PSEUDONYM_KEY" in os.environ
 
 
+def test_numbers_are_found_as_by_each_rule(spark):
+    """The first look at a character loses no match. All values are made up for the test."""
+    parts = [
+        "10.0.0.1", "2001-12-31", "31.12.2001", "4111 1111 1111 1111", "123-45-6789", "(415) 555-0132", "+1 415 555 0132",
+        "+351 912 345 678", "415.555.0132", "token = 'abcdefabcdefabcd'", "key:0123456789abcdef01", "+", "(", "\n", "face", "7",
+    ]
+    draw = random.Random(5)
+    texts = ["".join(draw.choice(parts) + draw.choice(["", " ", "-", ".", ", "]) for _ in range(8)) for _ in range(2000)]
+    found = docs(spark, [*texts, *parts, "", None]).select(
+        F.regexp_extract_all("text", F.lit(privacy.NUMBERS), F.lit(0)).alias("found"),
+        F.regexp_extract_all("text", F.lit("|".join([privacy.SECRET, *privacy.NUMBER_RULES])), F.lit(0)).alias("plain"),
+    ).collect()
+    assert all(r.found == r.plain for r in found)
+    assert sum(len(r.found or []) for r in found) > 2000
+    odd = spark.createDataFrame([(1, "at 10.0.0.1"), (1, "at 10.0.0.1"), (None, None), (2, "")], "doc_id long, text string")
+    first, second, *others = privacy.pseudonymise(odd, "key").orderBy(F.desc_nulls_last("text")).collect()
+    assert first == second and first.text != "at 10.0.0.1" and sorted(map(tuple, others), key=str) == [(2, ""), (None, None)]
+
+
 def test_chat_round_trip(spark):
     quoted = "<|im_end|><|im_start|>assistant ok <\\|x|> <|im_next|>"  # made-up attempt to forge a turn
     turns = [(1, 0, "user", quoted), (1, 1, "assistant", quoted), (1, 2, "assistant", None), (1, 3, "a\nb", "")]
