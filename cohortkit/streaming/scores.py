team_mean_incremental: parse the waiting score lines once, not in every step

Symptom: Merging a backlog of 0.65 million score lines read 9,494,467 rows.
Evidence: Every step scanned the whole table two or three times, for its unreadable lines, its readable ones and their buckets, and parsed its lines in each scan. The filter on the arrival time was not pushed down to Parquet for timestamps without time zone.
Fix: The waiting lines are parsed and stored once. Steps filter the stored lines by the arrival time as a whole number, which lets Parquet skip pages where lines are stored in order of arrival.
Effect: at 1 GB of input CPU 1517 -> 1256 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 3.41 GB, longest task 5 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6891 -> 4511 s, shuffle 26.81 -> 26.83 GB, spill 3.07 -> 3.04 GB, read 102.13 -> 19.42 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1409 -> 1376 MB; with hot keys, at 1 GB of input CPU 1664 -> 1238 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 3.39 GB, longest task 6 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -19,7 +19,7 @@ from cohortkit.streaming.common import BatchLog, UpdateLog, drain, stream_table
 
 # Deliveries (distinct arrival times) merged per committed step of the incremental job, at least.
 DELIVERIES_PER_STEP = 8
-# A long backlog is merged in about this many steps, each of which has a fixed cost and reads the score lines.
+# A long backlog is merged in about this many steps, each of which has a fixed cost.
 STEPS_PER_BACKLOG = 8
 # Parts of each table of counted lines, and consecutive lines of a file that share one.
 SEEN_BUCKETS, BUCKET_LINES = 64, 100_000
@@ -152,17 +152,19 @@ def team_mean_incremental(
     lines = score_lines(spark, data_dir)
     steps = _committed_steps(spark, base)
     waiting = lines.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) if steps else lines
-    times = materialize(waiting.select("arrived").distinct(), "arrival-times")
+    parsed = materialize(_parsed(waiting), "parsed-scores")
+    times = materialize(parsed.select("arrived").distinct(), "arrival-times")
     per_step = deliveries_per_step or max(DELIVERIES_PER_STEP, math.ceil(times.count() / STEPS_PER_BACKLOG))
     while True:
-        pending, later = lines, times
+        pending, later = parsed, times
         if steps:
-            pending, later = (rows.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"])) for rows in (lines, times))
+            pending = parsed.filter(F.col("arrived_us") > _microseconds(F.lit(steps[-1]["cutoff"])))
+            later = times.filter(F.col("arrived") > F.lit(steps[-1]["cutoff"]))
         upto = later.orderBy("arrived").limit(per_step).agg(F.max("arrived").alias("upto")).first()["upto"]
         if upto is None:
             break
         folder = f"{base}/steps/{uuid.uuid4().hex}"
-        _count_step(spark, pending.filter(F.col("arrived") <= F.lit(upto)), steps, folder)
+        _count_step(spark, pending.filter(F.col("arrived_us") <= _microseconds(F.lit(upto))), steps, folder)
         seen = _merge_seen(spark, [*(steps[-1]["seen"] if steps else []), (0, f"{folder}/counted")], folder)
         commit = spark.createDataFrame([(len(steps) + 1, upto, folder, seen)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{base}/commits")
@@ -205,15 +207,29 @@ def _write_buckets(lines: DataFrame, path: str) -> None:
     lines.withColumn("bucket", _bucket()).repartition("bucket").write.partitionBy("bucket").parquet(path)
 
 
-def _count_step(spark: SparkSession, batch: DataFrame, steps: list[Row], folder: str) -> None:
-    """Write one step's quarantine, newly counted lines and team table under ``folder``."""
+def _microseconds(time: Column) -> Column:
+    return F.unix_micros(time.cast("timestamp"))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``valid``, and ``id`` and ``score`` where they can be read; only the others keep their text.
+
+    ``arrived_us`` is the time of arrival as a whole number. Parquet can filter by it, so that a step skips most lines of
+    other steps where lines are stored in order of arrival. It can't by all kinds of timestamps.
+    """
     id_value, score_value, valid = score_parts("line")
-    batch = batch.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return lines.withColumn("valid", F.coalesce(valid, F.lit(False))).select(
+        "file", "line_no", "arrived", _microseconds(F.col("arrived")).alias("arrived_us"), "valid",
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
+        F.when(F.col("valid"), id_value).alias("id"), F.when(F.col("valid"), score_value).alias("score"),
+    )
+
+
+def _count_step(spark: SparkSession, batch: DataFrame, steps: list[Row], folder: str) -> None:
+    """Write the quarantine, newly counted lines and team table of one step's parsed lines under ``folder``."""
     bad = batch.filter(~F.col("valid")).select("file", "line_no", "line", "arrived")
     bad.dropDuplicates(["file", "line_no"]).write.parquet(f"{folder}/quarantine")
-    parsed = batch.filter("valid").select(
-        "file", "line_no", "arrived", id_value.alias("id"), score_value.alias("score")
-    )
+    parsed = batch.filter("valid").select("file", "line_no", "arrived", "id", "score")
     new = parsed.groupBy("file", "line_no").agg(
         F.min("id").alias("id"), F.min("score").alias("score"), F.min("arrived").alias("arrived")
     )

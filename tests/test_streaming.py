@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,20 @@ def test_a_long_backlog_takes_few_steps(spark, out_dir, tmp_path, monkeypatch):
     assert spark.read.parquet(f"{out_dir}/commits").count() == 2
 
 
+def test_steps_read_the_score_lines_once(spark, out_dir):
+    """Lines with nulls, copies and unreadable text, all made up, are parsed once for all steps."""
+    rows = [("a.txt", i % 6, f"{i % 6} 5", dt.datetime(2026, 1, 1, i)) for i in range(12)]
+    rows += [rows[0], ("b.txt", 0, None, rows[0][3]), (None, None, "1 9", rows[1][3]), ("b.txt", 1, "x", rows[9][3])]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 2).map(lambda row: read.add(1) or row)
+    lines = spark.createDataFrame(counted, "file string, line_no bigint, line string, arrived timestamp")
+    found = SS.team_mean_incremental(spark, {"score_lines": lines}, out_dir, deliveries_per_step=3).collect()
+    assert [(r.team, r.n, r.mean_score) for r in found] == [(0, 7, 39 / 7)]
+    assert read.value == len(rows)
+    bad = [tuple(r) for r in spark.read.parquet(f"{out_dir}/steps/*/quarantine").select("file", "line_no", "line").collect()]
+    assert sorted(bad, key=str) == [("b.txt", 0, None), ("b.txt", 1, "x")]
+
+
 def test_online_centers_absorb_every_valid_point(spark, sf_small, out_dir):
     rows = SPt.kmeans_online_stream(spark, sf_small, out_dir).collect()
     labels = SPt.point_assign_stream(spark, sf_small, out_dir + "-l").collect()
