@@ -12,7 +12,7 @@ from cohortkit.plans.roster import score_roster
 from cohortkit.plans.scores import team_mean_report
 from cohortkit.sources.storage import new_folder
 from cohortkit.sources.tables import ADDRESS_LINES, PERSON_LINES, POINT_LINES, ROSTER_LINES, SCORE_LINES
-from cohortkit.sources.text import scan_line_table
+from cohortkit.sources.text import scan_counted_lines
 
 #: The jobs of a run, and the folders of text files that each reads.
 JOBS = {
@@ -38,9 +38,11 @@ def run_from_text(spark: SparkSession, text_dir: str, out_dir: str | None = None
     """
     out = new_folder(spark, job_dir(spark, out_dir, "text_folder_run"))
     names = {name for _, inputs in JOBS.values() for name in inputs}
-    tables = {name: scan_line_table(spark, f"{text_dir}/{name}", file_column(name)) for name in names}
+    scans = {name: scan_counted_lines(spark, f"{text_dir}/{name}", file_column(name)) for name in names}
+    tables = {name: lines for name, (lines, _) in scans.items()}
     sizes = {
-        name: lines.agg(F.countDistinct(file_column(name)), F.count(F.lit(1))).first() for name, lines in tables.items()
+        name: counts.agg(F.countDistinct(file_column(name)), F.coalesce(F.sum("n_lines"), F.lit(0))).first()
+        for name, (_, counts) in scans.items()
     }
     rows = []
     for job, (run, inputs) in JOBS.items():

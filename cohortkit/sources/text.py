@@ -119,6 +119,11 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     the partition column of that name when the folder is partitioned by it (as center files
     written by ``write_centers`` are), else the file path. ``arrived`` is when the file was last modified.
     """
+    return scan_counted_lines(spark, path, name)[0]
+
+
+def scan_counted_lines(spark: SparkSession, path: str, name: str = "file") -> tuple[DataFrame, DataFrame]:
+    """The table of ``scan_line_table``, and how many lines each split of a text file has: ``<name>, n_lines``."""
     raw = spark.read.text(path)
     if name in raw.columns:  # as text, where Spark would take a name of digits for a number
         raw = spark.read.schema(f"value string, `{name}` string").text(path)
@@ -133,14 +138,16 @@ def scan_line_table(spark: SparkSession, path: str, name: str = "file") -> DataF
     )
     # The ids depend on how this read was split, so number the lines from one stored copy.
     numbered = materialize(numbered, "line-table")
-    blocks = numbered.groupBy("_path", "_block").agg(
+    blocks = numbered.groupBy(name, "_path", "_block").agg(
         F.count("*").alias("_n"), F.min("_id").alias("_first")
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        name, "_path", "_block", "_n", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    offsets = materialize(offsets, "line-offsets")
     # Broadcast, as a shuffle by split would bring all lines of a long file to a few tasks in every read.
-    return numbered.join(F.broadcast(materialize(offsets, "line-offsets")), ["_path", "_block"]).select(
+    lines = numbered.join(F.broadcast(offsets.drop(name, "_n")), ["_path", "_block"]).select(
         name, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "line", "arrived"
     )
+    return lines, offsets.select(name, F.col("_n").alias("n_lines"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.plans import clustering as C
-from cohortkit.sources.text import scan_delimited, scan_line_table, write_centers, write_delimited, write_template
+from cohortkit.sources.text import scan_counted_lines, scan_delimited, scan_line_table, write_centers, write_delimited, write_template
 
 
 def test_scan_delimited_rules(spark, tmp_path):
@@ -49,6 +49,18 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
         assert r.file.endswith(f"p{f}.txt") and r.line_no == int(i)
 
 
+def test_lines_are_counted_without_reading_them_again(spark, tmp_path, capsys):
+    for name, text in (("a=1", "x\n\ny\n"), ("a=2", "z\n"), ("a=__HIVE_DEFAULT_PARTITION__", "w\n"), ("a=3", "")):
+        (tmp_path / "files" / name).mkdir(parents=True)
+        (tmp_path / "files" / name / "part.txt").write_text(text)
+    lines, counts = scan_counted_lines(spark, str(tmp_path / "files"), "a")
+    assert sorted(map(tuple, counts.collect()), key=str) == [("1", 3), ("2", 1), (None, 1)]
+    assert lines.count() == 5
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert "line-offsets" in plan and "line-table" not in plan and "Join" not in plan
+
+
 def test_numbering_lines_shuffles_none_of_them(spark, tmp_path, capsys):
     (tmp_path / "long.txt").write_text("".join(f"{i}\n" for i in range(100)))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to send around
